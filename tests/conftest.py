@@ -18,5 +18,5 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if session.conf.get("spark.checkpoint.dir", None) is None:
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="txnrisk-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="txnrisk-test-"))
     yield session

@@ -31,22 +31,19 @@ def _strip_scheme(path: str) -> str:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Root folder for job output, taken from the session's checkpoint folder."""
+    """Root folder for job output: the cluster's ``spark.checkpoint.dir``.
+
+    Falls back to the context's checkpoint folder, and when neither is set,
+    to a folder under the SQL warehouse, which then also becomes the
+    checkpoint folder.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        root = root.rstrip("/")
-        # getCheckpointDir() adds a per-application folder; keep job output
-        # beside it so reruns of a job find what earlier runs saved.
-        conf_root = spark.conf.get("spark.checkpoint.dir", None)
-        if conf_root:
-            root = conf_root.rstrip("/")
-    else:
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
         warehouse = _strip_scheme(spark.conf.get("spark.sql.warehouse.dir"))
         root = os.path.join(warehouse, "txnrisk_work")
-    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return root
+    return _strip_scheme(root.rstrip("/")) if root.startswith("file:") else root.rstrip("/")
 
 
 def dataset_tag(source_dir: str) -> str:
