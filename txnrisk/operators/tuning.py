@@ -1,0 +1,108 @@
+"""Cross-validated grid search with oversampling inside each training fold.
+
+Each (candidate, fold) fit is an ordinary MLlib job; fits run concurrently
+from a small thread pool, which Spark schedules side by side. The fold data
+are oversampled once per fold and cached, then shared by every candidate.
+Only per-fit scores and times (one row per fit) reach the driver.
+"""
+
+from __future__ import annotations
+
+import itertools
+import time
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txnrisk.operators import models as ml
+from txnrisk.operators.evaluation import confusion_counts, with_metrics
+from txnrisk.operators.smote import oversample
+
+# Gradient-boosting grid: rounds x learning rate x depth.
+BOOSTING_GRID = {"rounds": [100, 200, 300], "learning_rate": [0.01, 0.1, 0.2], "depth": [3, 4, 5]}
+# Random-forest grid: trees x depth (30 stands for unlimited) x rows per leaf.
+FOREST_GRID = {"trees": [100, 200, 300], "depth": [10, 20, 30], "min_leaf": [1, 2, 4]}
+# Logistic grid: inverse penalty C x penalty kind.
+LOGISTIC_GRID = {"C": [0.001, 0.01, 0.1, 1.0, 10.0, 100.0], "penalty": ["l1", "l2"]}
+
+
+def expand_grid(grid: dict[str, Sequence]) -> list[dict]:
+    names = list(grid)
+    return [dict(zip(names, values)) for values in itertools.product(*(grid[n] for n in names))]
+
+
+def estimator_for(family: str, params: dict, n_rows: int):
+    if family == "boosting":
+        return ml.gbt("", maxIter=params["rounds"], stepSize=params["learning_rate"],
+                      maxDepth=params["depth"], seed=42)
+    if family == "forest":
+        return ml.forest(numTrees=params["trees"], maxDepth=params["depth"],
+                         minInstancesPerNode=params["min_leaf"])
+    lr = ml.logistic(n_rows, c=params["C"])
+    return lr.setElasticNetParam(1.0 if params["penalty"] == "l1" else 0.0)
+
+
+def fraud_f1(model, rows: DataFrame, threshold: float = 0.5) -> float:
+    scored = model.transform(rows).select(
+        F.when(F.col("label") == 1.0, 1).otherwise(0).alias("y"), F.lit("m").alias("model"),
+        ml.positive_probability("probability").alias("score"))
+    return with_metrics(confusion_counts(scored, threshold)).first()["f1"]
+
+
+def _as_training(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("is_fraud").cast("double").alias("label"),
+                       array_to_vector("features").alias("features"))
+
+
+def cross_validate(spark: SparkSession, rows: DataFrame, family: str, candidates: list[dict],
+                   folds: int = 5, parallelism: int = 4,
+                   oversampler: Callable[[DataFrame], DataFrame] = oversample) -> DataFrame:
+    """Per (candidate, fold): F1 of the fraud class on the held-out fold and the fit time.
+
+    ``rows`` holds (transaction_id, is_fraud, features array, fold). Training
+    folds are oversampled; the held-out fold never is.
+    """
+    fold_data = []
+    for f in range(folds):
+        train = oversampler(rows.where(F.col("fold") != f).drop("fold"))
+        train = _as_training(train).persist()
+        test = _as_training(rows.where(F.col("fold") == f)).persist()
+        fold_data.append((train, test, train.count()))
+
+    def run(job):
+        idx, params, f = job
+        train, test, n = fold_data[f]
+        start = time.time()
+        model = estimator_for(family, params, n).fit(train)
+        fit_seconds = time.time() - start
+        start = time.time()
+        score = fraud_f1(model, test)
+        return idx, f, fit_seconds, time.time() - start, score
+
+    jobs = [(i, p, f) for i, p in enumerate(candidates) for f in range(folds)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(run, jobs))
+    for train, test, _ in fold_data:
+        train.unpersist()
+        test.unpersist()
+    return spark.createDataFrame(
+        results, "candidate int, fold int, fit_seconds double, score_seconds double, f1 double")
+
+
+def summarise(scores: DataFrame, candidates: list[dict]) -> DataFrame:
+    """Mean and population deviation of fold F1 per candidate, rank (ties share) and best flag."""
+    from pyspark.sql import Window
+    per = scores.groupBy("candidate").agg(F.avg("f1").alias("mean_f1"), F.stddev_pop("f1").alias("std_f1"),
+                                          F.avg("fit_seconds").alias("mean_fit_seconds"))
+    order = Window.orderBy(F.round("mean_f1", 12).desc_nulls_last())
+    ranked = (per.withColumn("rank", F.rank().over(order).cast("int"))
+              .withColumn("best", F.row_number().over(Window.orderBy(
+                  F.round("mean_f1", 12).desc_nulls_last(), "candidate")) == 1))
+    spark = scores.sparkSession
+    names = list(candidates[0])
+    params = spark.createDataFrame([(i, *[p[n] for n in names]) for i, p in enumerate(candidates)],
+                                   ["candidate", *names])
+    return params.join(ranked, "candidate")

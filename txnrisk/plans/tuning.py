@@ -1,0 +1,122 @@
+"""Tuning jobs: grid search of a model family, the tuned model against its baseline,
+and the whole model-development run (baselines, tuning, comparison, importances)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from txnrisk.operators import encoding as enc
+from txnrisk.operators import models as ml
+from txnrisk.operators import sampling
+from txnrisk.operators import tuning as tn
+from txnrisk.operators.evaluation import best_model, confusion_counts, with_metrics
+from txnrisk.operators.features import NULL_TOKEN
+from txnrisk.operators.tuning_log import cumulative_importance
+from txnrisk.plans import baselines
+from txnrisk.plans.models import run_id
+from txnrisk.session import output_path, tune_session
+from txnrisk.sources.files import materialize, write_table
+
+GRIDS = {"boosting": tn.BOOSTING_GRID, "forest": tn.FOREST_GRID, "logistic": tn.LOGISTIC_GRID}
+FAMILY_OF = {"gradient_boosting": "boosting", "forest": "forest", "logistic": "logistic"}
+
+
+def _fold_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Training rows with model features and a stratified fold, persisted."""
+    train, _, stats, vocab = baselines._fitted_split(spark, source_dir)
+    return _features_with_fold(sampling.stratified_folds(train), stats, vocab)
+
+
+def _features_with_fold(folded: DataFrame, stats: dict, vocab: list) -> DataFrame:
+    nums = [F.coalesce(enc.scaled(c, *stats[c]), F.lit(0.0)) for c in enc.NUMERIC_FEATURES]
+    method = F.col("payment_method")
+    inds = [F.when(method.isNull() if v is None else method == F.lit(v), 1.0).otherwise(0.0) for v in vocab]
+    return folded.select("transaction_id", "is_fraud", F.array(*nums, *inds).alias("features"), "fold")
+
+
+def tune_family(spark: SparkSession, source_dir: str, family: str, grid: dict | None = None,
+                parallelism: int = 4):
+    """Grid search of ``family``; returns (summary, refitted best model, per-fold scores, run id)."""
+    tune_session(spark)
+    started = run_id()
+    candidates = tn.expand_grid(grid or GRIDS[family])
+    rows = _fold_rows(spark, source_dir).persist()
+    scores = tn.cross_validate(spark, rows, family, candidates, parallelism=parallelism)
+    root = output_path(spark, source_dir, "runs", started, f"grid_{family}")
+    scores = materialize(scores, f"{root}/fold_scores")
+    summary = materialize(tn.summarise(scores, candidates), f"{root}/summary")
+    best = summary.where("best").first()
+    params = {k: best[k] for k in candidates[0]}
+    train, _, _ = baselines._training_data(spark, source_dir)
+    model = tn.estimator_for(family, params, train.count()).fit(train)
+    model.write().overwrite().save(f"{root}/best_model")
+    rows.unpersist()
+    return summary, model, scores, started
+
+
+def grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    summary, _, _, _ = tune_family(spark, source_dir, "boosting")
+    return summary.select(F.col("rounds").cast("int"), F.col("learning_rate").cast("double"),
+                          F.col("depth").cast("int"), "mean_f1", "std_f1", "rank", "best")
+
+
+def _holdout_table(models: dict, test: DataFrame, label: str) -> DataFrame:
+    parts = []
+    for name, model in models.items():
+        scored = model.transform(test).select(
+            F.when(F.col("label") == 1.0, 1).otherwise(0).alias("y"), F.lit(name).alias("model"),
+            ml.positive_probability("probability").alias("score"))
+        parts.append(with_metrics(confusion_counts(scored)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumnRenamed("model", label)
+
+
+def tuned_vs_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, tuned, _, _ = tune_family(spark, source_dir, "boosting")
+    train, test, _ = baselines._training_data(spark, source_dir)
+    baseline = baselines.fit_baseline("gradient_boosting", train)
+    return _holdout_table({"baseline": baseline, "tuned": tuned}, test, "variant")
+
+
+def model_development(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Baselines, tuning of the best family, tuned against baseline, importances, saved versions.
+
+    Returns one long table: (section, name, metric, value).
+    """
+    comparison = baselines.compare_models(spark, source_dir)
+    best = best_model(comparison, list(baselines.BASELINES)).first()["model"]
+    family = FAMILY_OF[best]
+    summary, tuned, _, started = tune_family(spark, source_dir, family)
+    train, test, vocab = baselines._training_data(spark, source_dir)
+    base = baselines.fit_baseline(best, train)
+    versus = _holdout_table({"baseline": base, "tuned": tuned}, test, "variant")
+    names = [f"num__{c}" for c in enc.NUMERIC_FEATURES] + \
+            [f"cat__payment_method_{'' if v in (None, NULL_TOKEN) else v}" for v in vocab]
+    if hasattr(tuned, "featureImportances"):
+        values = tuned.featureImportances.toArray()
+    else:
+        values = [abs(x) for x in tuned.coefficients.toArray()]
+    imp = spark.createDataFrame([(started, family, n, float(v)) for n, v in zip(names, values)],
+                                "run_id string, model_name string, feature string, importance double")
+    cum = cumulative_importance(imp)
+    root = output_path(spark, source_dir, "runs", started)
+    write_table(cum, f"{root}/importances")
+    manifest = spark.createDataFrame([(started, best, f"{root}/models/{best}"),
+                                      (started, f"tuned_{family}", f"{root}/grid_{family}/best_model")],
+                                     "run_id string, model string, path string")
+    write_table(manifest, f"{root}/manifest")
+
+    def long(df: DataFrame, section: str, name_col: str, metrics: list[str]) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                          for m in metrics])
+        return df.select(F.lit(section).alias("section"), F.col(name_col).cast("string").alias("name"),
+                         F.inline(cells))
+
+    metrics = ["accuracy", "precision", "recall", "f1"]
+    return (long(comparison, "baselines", "model", metrics)
+            .unionByName(long(summary.where("best"), "tuning_best", "candidate", ["mean_f1", "std_f1"]))
+            .unionByName(long(versus, "tuned_vs_baseline", "variant", metrics))
+            .unionByName(long(cum, "importance", "feature", ["importance", "cumulative_percent"])))
