@@ -134,23 +134,22 @@ def _numbered(steps: DataFrame, out: str = "_k") -> DataFrame:
 def roc_curve(scored: DataFrame) -> DataFrame:
     """ROC points per model from (0, 0), dropping collinear inner points.
 
-    Neighbours are found by joining point k with k - 1 and k + 1 rather than
-    by a window over the whole curve.
+    Point i lies on the line through its neighbours exactly when the next
+    distinct score has the same positive and negative counts as score i, so
+    each point is joined with its successor (k + 1) instead of sliding a
+    window over the whole curve. The per-score table is small and persisted
+    because it feeds several branches.
     """
-    steps = _numbered(score_steps(scored))
+    steps = _numbered(score_steps(scored)).persist()
     last = steps.groupBy("model").agg(F.max("_k").alias("_last"))
-    cur = steps.join(F.broadcast(last), "model")
-    prev = steps.select("model", (F.col("_k") + 1).alias("_k"),
-                        F.col("tps").alias("_tp_prev"), F.col("fps").alias("_fp_prev"))
     nxt = steps.select("model", (F.col("_k") - 1).alias("_k"),
-                       F.col("tps").alias("_tp_next"), F.col("fps").alias("_fp_next"))
-    j = cur.join(prev, ["model", "_k"], "left").join(nxt, ["model", "_k"], "left")
+                       F.col("pos").alias("_pos_next"), F.col("neg").alias("_neg_next"))
+    j = steps.join(F.broadcast(last), "model").join(nxt, ["model", "_k"], "left")
     inner = (F.col("_k") > 0) & (F.col("_k") < F.col("_last"))
-    collinear = ((F.col("_fp_prev") - 2 * F.col("fps") + F.col("_fp_next") == 0) &
-                 (F.col("_tp_prev") - 2 * F.col("tps") + F.col("_tp_next") == 0))
+    collinear = (F.col("_pos_next") == F.col("pos")) & (F.col("_neg_next") == F.col("neg"))
     kept = j.where(~(inner & collinear)).select(
         "model", F.col("score").alias("threshold"), "tps", "fps", "P", "N")
-    start = steps.select("model", "P", "N").distinct().select(
+    start = last.join(steps.select("model", "P", "N").where(F.col("_k") == 0), "model").select(
         "model", F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("tps"),
         F.lit(0).cast("bigint").alias("fps"), "P", "N")
     points = start.unionByName(kept)

@@ -42,18 +42,21 @@ def running_total(df: DataFrame, order: Sequence[Column], bucket: Column,
     arbitrary but complete order (each gets a distinct running total).
     """
     w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    d = df.withColumn("_bk", bucket).withColumn("_wt", w)
-    totals = d.groupBy(*strata, "_bk").agg(F.sum("_wt").alias("_bt"))
+    in_bucket = Window.partitionBy(*strata, "_bk")
+    d = (df.withColumn("_bk", bucket).withColumn("_wt", w)
+         .withColumn("_in", F.coalesce(F.sum("_wt").over(
+             in_bucket.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+         .withColumn("_bt", F.sum("_wt").over(in_bucket)))
+    # Bucket totals come from the windowed rows, so the input is shuffled once and
+    # both branches reuse that exchange.
+    totals = d.groupBy(*strata, "_bk").agg(F.max("_bt").alias("_bt"))
     before_bucket = Window.partitionBy(*strata).orderBy("_bk").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = (totals.withColumn("_off", F.coalesce(F.sum("_bt").over(before_bucket), F.lit(0)))
                .drop("_bt"))
-    inside = Window.partitionBy(*strata, "_bk").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    d = d.withColumn("_in", F.coalesce(F.sum("_wt").over(inside), F.lit(0)))
     return (d.join(F.broadcast(offsets), [*strata, "_bk"])
             .withColumn(out, F.col("_off") + F.col("_in"))
-            .drop("_bk", "_wt", "_off", "_in"))
+            .drop("_bk", "_wt", "_off", "_in", "_bt"))
 
 
 def collapse_copies(df: DataFrame, count_col: str = "_copies") -> DataFrame:
