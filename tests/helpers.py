@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -39,6 +40,8 @@ def _norm(v, digits):
         return round(v, digits)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None).to_pydatetime() if v.tzinfo else v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v

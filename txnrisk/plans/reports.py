@@ -141,6 +141,53 @@ FROM (SELECT model, t, count(*) FILTER (WHERE score >= t / 20.0 AND y = 1) AS tp
       FROM s CROSS JOIN range(0, 21) g(t) GROUP BY model, t)
 """
 
+_ENSEMBLE_STEPS_SQL = _LONG_SQL + """,
+d AS (SELECT score, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg
+      FROM s WHERE model = 'ensemble' AND score IS NOT NULL GROUP BY score),
+c AS (SELECT *, sum(pos) OVER (ORDER BY score DESC) AS tps, sum(neg) OVER (ORDER BY score DESC) AS fps,
+             sum(pos) OVER () AS p, sum(neg) OVER () AS n,
+             row_number() OVER (ORDER BY score DESC) - 1 AS k, count(*) OVER () AS cnt,
+             lead(pos) OVER (ORDER BY score DESC) AS next_pos, lead(neg) OVER (ORDER BY score DESC) AS next_neg
+      FROM d)"""
+
+ROC_CURVE_SQL = _ENSEMBLE_STEPS_SQL + """,
+pts AS (SELECT NULL::DOUBLE AS threshold, 0 AS tps, 0 AS fps, max(p) AS p, max(n) AS n FROM c HAVING count(*) > 0
+        UNION ALL
+        SELECT score, tps, fps, p, n FROM c
+        WHERE NOT (k > 0 AND k < cnt - 1 AND next_pos = pos AND next_neg = neg))
+SELECT CAST(row_number() OVER (ORDER BY threshold DESC NULLS FIRST) - 1 AS INTEGER) AS point, threshold,
+       CASE WHEN n > 0 THEN fps / n END AS fpr, CASE WHEN p > 0 THEN tps / p END AS tpr
+FROM pts
+"""
+
+PR_CURVE_SQL = _ENSEMBLE_STEPS_SQL + """,
+cut AS (SELECT max(score) AS cut FROM c WHERE tps = p AND p > 0)
+SELECT score AS threshold, tps / (tps + fps) AS precision, tps / p AS recall
+FROM c, cut WHERE p > 0 AND score >= cut.cut
+UNION ALL
+SELECT NULL, 1.0, 0.0 FROM cut WHERE cut.cut IS NOT NULL
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH m AS ({BINARY_METRICS_SQL}),
+e AS (SELECT tp, fp, fn, tn, tp + fp + fn + tn AS n,
+             coalesce(tn / nullif(tn + fn, 0), 0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0) AS r0,
+             coalesce(2 * tn / nullif(2 * tn + fn + fp, 0), 0) AS f0,
+             precision AS p1, recall AS r1, f1 AS f1_1, accuracy FROM m WHERE model = 'ensemble')
+SELECT '0' AS label, p0 AS precision, r0 AS recall, f0 AS f1, tn + fp AS support FROM e
+UNION ALL SELECT '1', p1, r1, f1_1, tp + fn FROM e
+UNION ALL SELECT 'accuracy', NULL, NULL, accuracy, n FROM e
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1_1) / 2, n FROM e
+UNION ALL SELECT 'weighted avg', coalesce((p0 * (tn + fp) + p1 * (tp + fn)) / nullif(n, 0), 0),
+                 coalesce((r0 * (tn + fp) + r1 * (tp + fn)) / nullif(n, 0), 0),
+                 coalesce((f0 * (tn + fp) + f1_1 * (tp + fn)) / nullif(n, 0), 0), n FROM e
+"""
+
+BEST_SCORER_SQL = f"""
+SELECT model, f1, precision, recall FROM ({BINARY_METRICS_SQL})
+ORDER BY f1 DESC, list_position(['scorer_a', 'scorer_b', 'ensemble'], model) LIMIT 1
+"""
+
 SCORE_HISTOGRAM_SQL = f"""
 WITH e AS ({ENSEMBLE_SCORES_SQL}),
 v AS (SELECT fraud_probability AS x FROM e WHERE fraud_probability IS NOT NULL),

@@ -23,6 +23,19 @@ c AS (
 SELECT *, CAST(rank() OVER (PARTITION BY run_id ORDER BY round(mean_f1, 12) DESC NULLS LAST) AS INTEGER) AS rank FROM c
 """
 
+PARAM_IMPACT_SQL = f"""
+WITH c AS ({CV_RESULTS_SQL}),
+e AS (SELECT DISTINCT run_id, candidate,
+             array_to_string(list_transform(list_sort(map_entries(params)),
+                 lambda x: x.key || '=' || coalesce(x.value, '')), ';') AS params_text,
+             unnest(map_keys(params)) AS param, unnest(map_values(params)) AS value
+      FROM tuning_folds)
+SELECT c.run_id, family, param, value, count(*) AS candidates, min(mean_f1) AS min_f1,
+       avg(mean_f1) AS mean_f1, max(mean_f1) AS max_f1
+FROM c JOIN e ON c.run_id = e.run_id AND c.candidate = e.candidate AND c.params_text = e.params_text
+GROUP BY ALL
+"""
+
 RANK_CANDIDATES_SQL = f"SELECT run_id, candidate, mean_f1, rank FROM ({CV_RESULTS_SQL})"
 
 CUMULATIVE_IMPORTANCE_SQL = """
