@@ -13,8 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler,
+                                VectorSlicer)
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txnrisk.operators.encoding import CATEGORICAL_FEATURES, NUMERIC_FEATURES, fit_scaling
 
@@ -70,3 +72,44 @@ def slot_names(model: PipelineModel, numerics: Sequence[str] = NUMERIC_FEATURES,
         for c, labels in zip(categorical, indexers[0].labelsArray):
             names += [f"cat__{c}_{'' if v == NULL_TOKEN else v}" for v in labels]
     return names
+
+
+def splittable_slots(rows: DataFrame, model: PipelineModel, min_rows: int,
+                     numerics: Sequence[str] = NUMERIC_FEATURES,
+                     categorical: Sequence[str] = CATEGORICAL_FEATURES) -> list[int]:
+    """Slots a tree that keeps ``min_rows`` rows per child can split on, in slot order.
+
+    Every numeric slot is kept. An indicator slot is kept when at least
+    ``min_rows`` of ``rows`` set it and at least ``min_rows`` leave it unset;
+    any other indicator can never separate two children of that size, so a
+    tree fitted without it is the same tree. The per-value counts come from
+    one distributed aggregate, and only kept values reach the driver (at most
+    ``len(rows) / min_rows`` of them).
+    """
+    indexers = [s for s in model.stages if hasattr(s, "labelsArray")]
+    if not categorical or not indexers:
+        return list(range(len(numerics)))
+    sizes = [len(labels) for labels in indexers[0].labelsArray]
+    total = rows.count()
+    cells = F.array(*[F.struct(F.lit(i).alias("col"), F.col(f"{c}__index").cast("int").alias("value"))
+                      for i, c in enumerate(categorical)])
+    counts = (rows.select(F.inline(cells)).groupBy("col", "value").count()
+              .where((F.col("count") >= min_rows) & (F.lit(total) - F.col("count") >= min_rows)))
+    offsets = [len(numerics)]
+    for size in sizes:
+        offsets.append(offsets[-1] + size)
+    kept = [offsets[r["col"]] + r["value"] for r in counts.collect() if r["value"] < sizes[r["col"]]]
+    return list(range(len(numerics))) + sorted(kept)
+
+
+def slot_slicer(slots: Sequence[int], output_col: str) -> VectorSlicer:
+    """Built-in stage that narrows ``features`` to the given slots."""
+    return VectorSlicer(inputCol="features", outputCol=output_col, indices=list(slots))
+
+
+def spread(values: Sequence[float], slots: Sequence[int], width: int) -> list[float]:
+    """Values of the kept slots placed back on the full slot list, 0 elsewhere."""
+    out = [0.0] * width
+    for slot, v in zip(slots, values):
+        out[slot] = float(v)
+    return out

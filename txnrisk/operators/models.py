@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from txnrisk.operators import evaluation as ev
 
-# Boosted model a: depth-wise trees with row and feature sampling.
+# Boosted model a: depth-wise trees with row and feature sampling. A child must
+# carry a hessian weight of at least 1; with the logistic hessian p (1 - p) at
+# most 1/4 per row, no child can hold fewer than 4 rows.
 BOOST_A = dict(maxIter=100, maxDepth=6, stepSize=0.1, subsamplingRate=0.8,
-               featureSubsetStrategy="0.8", seed=42)
+               featureSubsetStrategy="0.8", minInstancesPerNode=4, seed=42)
 # Boosted model b: leaf-size regularised, finer bins, no row sampling, its own seed.
 BOOST_B = dict(maxIter=100, maxDepth=6, stepSize=0.1, minInstancesPerNode=20, maxBins=255,
                subsamplingRate=1.0, featureSubsetStrategy="all", seed=4242)
@@ -32,9 +34,9 @@ def with_label(df: DataFrame, label: str = "is_fraud") -> DataFrame:
     return df.withColumn("label", F.col(label).cast("double"))
 
 
-def gbt(prefix: str = "", **params) -> GBTClassifier:
+def gbt(prefix: str = "", features_col: str = "features", **params) -> GBTClassifier:
     """A boosted-tree classifier whose output columns carry ``prefix``."""
-    model = GBTClassifier(featuresCol="features", labelCol="label", lossType="logistic", **params)
+    model = GBTClassifier(featuresCol=features_col, labelCol="label", lossType="logistic", **params)
     return (model.setProbabilityCol(f"{prefix}probability").setRawPredictionCol(f"{prefix}raw")
             .setPredictionCol(f"{prefix}prediction"))
 
@@ -74,13 +76,14 @@ def patience_cut(losses: Sequence[float], patience: int = 10) -> tuple[int, int]
 
 
 def fit_early_stopped(train: DataFrame, valid: DataFrame, prefix: str, params: dict,
-                      patience: int = 10) -> tuple[GBTClassificationModel, list[float], int, int]:
+                      patience: int = 10, features_col: str = "features"
+                      ) -> tuple[GBTClassificationModel, list[float], int, int]:
     """Fit up to maxIter rounds, pick the best round by validation log-loss with patience,
     and refit with exactly that many rounds (same seed and data)."""
-    full = gbt(prefix, **params).fit(train)
+    full = gbt(prefix, features_col, **params).fit(train)
     losses = log_loss_by_round(full, valid)
     best, last = patience_cut(losses, patience)
-    model = full if best == len(losses) else gbt(prefix, **{**params, "maxIter": best}).fit(train)
+    model = full if best == len(losses) else gbt(prefix, features_col, **{**params, "maxIter": best}).fit(train)
     return model, losses[:last], best, last
 
 

@@ -1,9 +1,11 @@
 """Model jobs: train the two boosted models, evaluate them, save and load the bundle, score.
 
 Training rows are the stratified split of aligned labelled payments; scaling
-and vocabularies are fitted on training rows only. Fitted models are saved
-below the work folder and reused by later jobs on the same input, so scoring
-never retrains a bundle that already exists.
+and vocabularies are fitted on training rows only. Each boosted model reads
+only the slots its leaf-size rule lets it split on (see ``splittable_slots``);
+its slot list is saved beside it, and importances are reported over all slots.
+Fitted models are saved below the work folder and reused by later jobs on the
+same input, so scoring never retrains a bundle that already exists.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import models as ml
-from txnrisk.operators.features import fit_features, slot_names
+from txnrisk.operators.features import (fit_features, slot_names, slot_slicer, splittable_slots,
+                                        spread)
 from txnrisk.operators.scores import flag
 from txnrisk.plans.align import aligned_pending
 from txnrisk.plans.features import split_table
@@ -37,9 +40,10 @@ def _model_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     return output_path(spark, source_dir, "models", *parts)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _exists(spark: SparkSession, path: str, marker: str = "metadata") -> bool:
+    """Whether a saved model (``metadata``) or a written table (``_SUCCESS``) is at ``path``."""
     try:
-        spark.read.text(os.path.join(path, "metadata"))
+        spark.read.text(os.path.join(path, marker))
     except AnalysisException:
         return False
     return True
@@ -67,24 +71,35 @@ def _rounds_table(spark, losses, best) -> DataFrame:
 
 
 def boosted_model(spark: SparkSession, source_dir: str, name: str):
-    """Fit (or load) one early-stopped boosted model; returns (model, rounds table, test rows)."""
+    """Fit (or load) one early-stopped boosted model.
+
+    Returns (model, rounds table, feature model, test rows, slicer, kept slots);
+    the test rows already carry the model's narrowed feature column.
+    """
     tune_session(spark)
     prefix, params = ENSEMBLE_MODELS[name]
     features, train, test = prepared_split(spark, source_dir)
     path = _model_dir(spark, source_dir, name)
     rounds_path = _model_dir(spark, source_dir, f"{name}_rounds")
-    if _exists(spark, path):
+    slots_path = _model_dir(spark, source_dir, f"{name}_slots")
+    if _exists(spark, path) and _exists(spark, slots_path, "_SUCCESS"):
+        slots = [r["slot"] for r in spark.read.parquet(slots_path).orderBy("slot").collect()]
+        slicer = slot_slicer(slots, f"{prefix}features")
         model = GBTClassificationModel.load(path)
         rounds = spark.read.parquet(rounds_path)
     else:
-        model, losses, best, _ = ml.fit_early_stopped(train, test, prefix, params)
+        slots = splittable_slots(train, features, params.get("minInstancesPerNode", 1))
+        slicer = slot_slicer(slots, f"{prefix}features")
+        model, losses, best, _ = ml.fit_early_stopped(slicer.transform(train), slicer.transform(test),
+                                                      prefix, params, features_col=f"{prefix}features")
         model.write().overwrite().save(path)
         rounds = materialize(_rounds_table(spark, losses, best), rounds_path)
-    return model, rounds, features, test
+        write_table(spark.createDataFrame([(s,) for s in slots], "slot int"), slots_path)
+    return model, rounds, features, slicer.transform(test), slicer, slots
 
 
 def _boost_report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    model, _, _, test = boosted_model(spark, source_dir, name)
+    model, _, _, test, _, _ = boosted_model(spark, source_dir, name)
     prefix = ENSEMBLE_MODELS[name][0]
     scored = model.transform(test).withColumn("_p", ml.positive_probability(f"{prefix}probability"))
     quality = ml.holdout_quality(scored, "_p", name)
@@ -102,8 +117,7 @@ def train_boosted_b(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def early_stopping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validation log-loss per evaluated round of boost_a, with the kept rounds marked."""
-    _, rounds, _, _ = boosted_model(spark, source_dir, "boost_a")
-    return rounds
+    return boosted_model(spark, source_dir, "boost_a")[1]
 
 
 def bundle(spark: SparkSession, source_dir: str) -> PipelineModel:
@@ -111,9 +125,9 @@ def bundle(spark: SparkSession, source_dir: str) -> PipelineModel:
     path = _model_dir(spark, source_dir, "bundle")
     if _exists(spark, path):
         return PipelineModel.load(path)
-    model_a, _, features, _ = boosted_model(spark, source_dir, "boost_a")
-    model_b, _, _, _ = boosted_model(spark, source_dir, "boost_b")
-    packed = PipelineModel(stages=[*features.stages, model_a, model_b])
+    model_a, _, features, _, slicer_a, _ = boosted_model(spark, source_dir, "boost_a")
+    model_b, _, _, _, slicer_b, _ = boosted_model(spark, source_dir, "boost_b")
+    packed = PipelineModel(stages=[*features.stages, slicer_a, model_a, slicer_b, model_b])
     packed.write().overwrite().save(path)
     return PipelineModel.load(path)
 
@@ -130,8 +144,8 @@ def train_ensemble(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hold-out quality of boost_a, boost_b and their average; metrics recorded under a run id."""
     started = run_id()
     packed = bundle(spark, source_dir)
-    _, _, test = prepared_split(spark, source_dir)
-    scored = score_with(packed, test.drop("features"))
+    test = ml.with_label(split_table(spark, source_dir).where(F.col("split") == "test"))
+    scored = score_with(packed, test)
     parts = []
     for name, col in [("boost_a", ml.positive_probability("a_probability")),
                       ("boost_b", ml.positive_probability("b_probability")),
@@ -170,8 +184,8 @@ def score_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score aligned pending payments with the saved boost_a and its fitted preprocessing."""
-    model, _, features, _ = boosted_model(spark, source_dir, "boost_a")
-    rows = features.transform(aligned_pending(spark, source_dir))
+    model, _, features, _, slicer, _ = boosted_model(spark, source_dir, "boost_a")
+    rows = slicer.transform(features.transform(aligned_pending(spark, source_dir)))
     scored = model.transform(rows).withColumn("probability", ml.positive_probability("a_probability"))
     return scored.select("transaction_id", "probability",
                          F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("prediction"))
@@ -179,9 +193,9 @@ def score_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tree_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised impurity-gain importance of each feature slot of boost_a."""
-    model, _, features, _ = boosted_model(spark, source_dir, "boost_a")
+    model, _, features, _, _, slots = boosted_model(spark, source_dir, "boost_a")
     names = slot_names(features)
-    values = model.featureImportances.toArray()
+    values = spread(model.featureImportances.toArray(), slots, len(names))
     return ml.importance_table(spark, names, values, "importance")
 
 
@@ -191,12 +205,14 @@ def split_count_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     The saved model stores one row per node; counting internal nodes per
     feature index is an aggregate over that table.
     """
-    _, _, features, _ = boosted_model(spark, source_dir, "boost_b")
+    _, _, features, _, _, kept = boosted_model(spark, source_dir, "boost_b")
     names = slot_names(features)
     nodes = spark.read.parquet(os.path.join(_model_dir(spark, source_dir, "boost_b"), "data"))
+    narrow = spark.createDataFrame(list(enumerate(kept)), "featureIndex int, slot int")
     counts = (nodes.where(F.col("nodeData.leftChild") >= 0)
-              .groupBy(F.col("nodeData.split.featureIndex").alias("slot"))
-              .agg(F.count(F.lit(1)).alias("splits")))
+              .groupBy(F.col("nodeData.split.featureIndex").alias("featureIndex"))
+              .agg(F.count(F.lit(1)).alias("splits"))
+              .join(narrow, "featureIndex"))
     slots = spark.createDataFrame(list(enumerate(names)), "slot int, feature string")
     return (slots.join(counts, "slot", "left")
             .select("feature", F.coalesce(F.col("splits"), F.lit(0)).cast("bigint").alias("splits")))
