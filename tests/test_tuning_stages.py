@@ -1,0 +1,54 @@
+"""Scoring a boosted model cut to fewer rounds equals fitting that many rounds."""
+
+import random
+
+from pyspark.ml.linalg import Vectors
+
+from txnrisk.operators import models as ml
+from txnrisk.operators import tuning as tn
+
+
+def _rows(spark, n=400, seed=7):
+    rnd = random.Random(seed)
+    data = []
+    for _ in range(n):
+        x = [rnd.gauss(0, 1) for _ in range(3)]
+        y = 1.0 if x[0] + 0.5 * x[1] * x[2] + rnd.gauss(0, 0.7) > 1.0 else 0.0
+        data.append((y, Vectors.dense(x)))
+    return spark.createDataFrame(data, ["label", "features"])
+
+
+def _body(tree):
+    """A tree's splits and leaf values, without its uid line."""
+    return tree.toDebugString.split("\n", 1)[1]
+
+
+def test_truncated_rounds_match_separate_fits(spark, tmp_path):
+    train, test = _rows(spark), _rows(spark, 200, seed=8)
+    params = {"learning_rate": 0.2, "depth": 3}
+    full = tn.estimator_for("boosting", {**params, "rounds": 30}, 0).fit(train)
+    path = str(tmp_path / "full")
+    full.write().overwrite().save(path)
+    staged = tn.staged_f1(spark, full, path, test, [5, 17, 30])
+    assert staged is not None
+    for k in (5, 17, 30):
+        alone = tn.estimator_for("boosting", {**params, "rounds": k}, 0).fit(train)
+        assert [_body(t) for t in alone.trees] == [_body(t) for t in full.trees[:k]]
+        assert staged[k] == tn.fraud_f1(alone, test)
+
+
+def test_leaf_table_rebuilds_margins(spark, tmp_path):
+    train = _rows(spark)
+    model = tn.estimator_for("boosting", {"learning_rate": 0.1, "depth": 4, "rounds": 12}, 0).fit(train)
+    path = str(tmp_path / "m")
+    model.write().overwrite().save(path)
+    leaves = tn.leaf_contributions(spark, model, path).collect()
+    assert len({(r["tree"], r["leaf"]) for r in leaves}) == len(leaves)
+    assert {r["tree"] for r in leaves} == set(range(12))
+
+
+def test_right_sized_never_adds_partitions(spark):
+    df = _rows(spark).repartition(6)
+    assert ml.right_sized(df, 400).rdd.getNumPartitions() == 1
+    assert ml.right_sized(df, 400, rows_per_partition=100).rdd.getNumPartitions() == 4
+    assert ml.right_sized(df, 10_000, rows_per_partition=100).rdd.getNumPartitions() == 6

@@ -6,6 +6,7 @@ per-round losses (one number per round) reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
@@ -30,6 +31,22 @@ FOREST = dict(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=30, impurity=
               bootstrap=True, seed=42)
 
 
+# Rows per partition of data handed to an iterative learner.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def right_sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` in about ``rows / rows_per_partition`` partitions, never more than it has.
+
+    MLlib's tree learners run several jobs per round over the cached input, so
+    a small input spread over many small partitions pays task overhead on
+    every pass; large inputs keep one partition per ``rows_per_partition``.
+    Reducing uses a shuffle, so the stages that build ``df`` stay parallel.
+    """
+    want = max(1, math.ceil(rows / rows_per_partition))
+    return df.repartition(want) if want < df.rdd.getNumPartitions() else df
+
+
 def with_label(df: DataFrame, label: str = "is_fraud") -> DataFrame:
     return df.withColumn("label", F.col(label).cast("double"))
 

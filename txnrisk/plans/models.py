@@ -61,7 +61,9 @@ def prepared_split(spark: SparkSession, source_dir: str):
         features = fit_features(train_rows)
         features.write().overwrite().save(path)
     train = ml.with_label(features.transform(train_rows)).persist()
-    test = ml.with_label(features.transform(test_rows)).persist()
+    n = train.count()
+    train = ml.right_sized(train, n).persist()
+    test = ml.right_sized(ml.with_label(features.transform(test_rows)), n).persist()
     return features, train, test
 
 
