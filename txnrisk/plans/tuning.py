@@ -3,6 +3,8 @@ and the whole model-development run (baselines, tuning, comparison, importances)
 
 from __future__ import annotations
 
+from pyspark.ml.classification import (GBTClassificationModel, LogisticRegressionModel,
+                                       RandomForestClassificationModel)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from txnrisk.operators.evaluation import best_model, confusion_counts, with_metr
 from txnrisk.operators.features import NULL_TOKEN
 from txnrisk.operators.tuning_log import cumulative_importance
 from txnrisk.plans import baselines
-from txnrisk.plans.models import run_id
+from txnrisk.plans.models import _exists, run_id
 from txnrisk.session import output_path, tune_session
 from txnrisk.sources.files import materialize, write_table
 
@@ -57,10 +59,31 @@ def tune_family(spark: SparkSession, source_dir: str, family: str, grid: dict |
     train, _, _ = baselines._training_data(spark, source_dir)
     model = tn.estimator_for(family, params, train.count()).fit(train)
     model.write().overwrite().save(f"{root}/best_model")
+    latest = output_path(spark, source_dir, "tuned", family)
+    model.write().overwrite().save(f"{latest}/best_model")
+    write_table(summary.withColumn("run_id", F.lit(started)), f"{latest}/summary")
     rows.unpersist()
     return summary, model, scores, started
 
 
+MODEL_CLASSES = {"boosting": GBTClassificationModel, "forest": RandomForestClassificationModel,
+                 "logistic": LogisticRegressionModel}
+
+
+def tuned(spark: SparkSession, source_dir: str, family: str):
+    """(summary, refitted best model, run id) of the latest grid search of ``family`` on this input.
+
+    Loads the copy the last finished search left; searches only when there is none.
+    """
+    latest = output_path(spark, source_dir, "tuned", family)
+    if _exists(spark, f"{latest}/best_model") and _exists(spark, f"{latest}/summary", "_SUCCESS"):
+        summary = spark.read.parquet(f"{latest}/summary")
+        started = summary.select("run_id").first()[0]
+        return summary.drop("run_id"), MODEL_CLASSES[family].load(f"{latest}/best_model"), started
+    summary, model, _, started = tune_family(spark, source_dir, family)
+    return summary, model, started
+
+
 def grid_search(spark: SparkSession, source_dir: str) -> DataFrame:
     summary, _, _, _ = tune_family(spark, source_dir, "boosting")
     return summary.select(F.col("rounds").cast("int"), F.col("learning_rate").cast("double"),
@@ -81,10 +104,10 @@ def _holdout_table(models: dict, test: DataFrame, label: str) -> DataFrame:
 
 
 def tuned_vs_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, tuned, _, _ = tune_family(spark, source_dir, "boosting")
+    _, best, _ = tuned(spark, source_dir, "boosting")
     train, test, _ = baselines._training_data(spark, source_dir)
     baseline = baselines.fit_baseline("gradient_boosting", train)
-    return _holdout_table({"baseline": baseline, "tuned": tuned}, test, "variant")
+    return _holdout_table({"baseline": baseline, "tuned": best}, test, "variant")
 
 
 def model_development(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,16 +118,16 @@ def model_development(spark: SparkSession, source_dir: str) -> DataFrame:
     comparison = baselines.compare_models(spark, source_dir)
     best = best_model(comparison, list(baselines.BASELINES)).first()["model"]
     family = FAMILY_OF[best]
-    summary, tuned, _, started = tune_family(spark, source_dir, family)
+    summary, best_tuned, started = tuned(spark, source_dir, family)
     train, test, vocab = baselines._training_data(spark, source_dir)
     base = baselines.fit_baseline(best, train)
-    versus = _holdout_table({"baseline": base, "tuned": tuned}, test, "variant")
+    versus = _holdout_table({"baseline": base, "tuned": best_tuned}, test, "variant")
     names = [f"num__{c}" for c in enc.NUMERIC_FEATURES] + \
             [f"cat__payment_method_{'' if v in (None, NULL_TOKEN) else v}" for v in vocab]
-    if hasattr(tuned, "featureImportances"):
-        values = tuned.featureImportances.toArray()
+    if hasattr(best_tuned, "featureImportances"):
+        values = best_tuned.featureImportances.toArray()
     else:
-        values = [abs(x) for x in tuned.coefficients.toArray()]
+        values = [abs(x) for x in best_tuned.coefficients.toArray()]
     imp = spark.createDataFrame([(started, family, n, float(v)) for n, v in zip(names, values)],
                                 "run_id string, model_name string, feature string, importance double")
     cum = cumulative_importance(imp)
