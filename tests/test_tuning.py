@@ -1,0 +1,35 @@
+"""Grid search summaries and reuse of the latest tuned model by later jobs."""
+
+from pyspark.sql import functions as F
+
+from helpers import data_dir
+from txnrisk.plans import features, tuning
+
+
+def test_grid_summary_and_reuse(spark):
+    source = data_dir("sf0.001")
+    grid = {"rounds": [5, 10], "learning_rate": [0.1], "depth": [2, 3]}
+    summary, model, scores, started = tuning.tune_family(spark, source, "boosting", grid=grid)
+    rows = summary.collect()
+    assert len(rows) == 4
+    assert scores.count() == 4 * 5
+    assert all(0.0 <= r["mean_f1"] <= 1.0 and 0.0 <= r["std_f1"] <= 1.0 for r in rows)
+    assert sum(r["best"] for r in rows) == 1
+    for a in rows:
+        for b in rows:
+            if round(a["mean_f1"], 12) > round(b["mean_f1"], 12):
+                assert a["rank"] < b["rank"]
+            if round(a["mean_f1"], 12) == round(b["mean_f1"], 12):
+                assert a["rank"] == b["rank"]
+    best = [r for r in rows if r["best"]][0]
+    assert best["rank"] == 1 and model.getNumTrees == best["rounds"]
+
+    reused_summary, reused, reused_run = tuning.tuned(spark, source, "boosting")
+    assert reused_run == started and reused.getNumTrees == model.getNumTrees
+    assert reused_summary.count() == 4
+
+    table = {r["variant"]: r for r in tuning.tuned_vs_baseline(spark, source).collect()}
+    holdout = features.split_table(spark, source).where(F.col("split") == "test").count()
+    assert set(table) == {"baseline", "tuned"}
+    assert {r["tp"] + r["fp"] + r["fn"] + r["tn"] for r in table.values()} == {holdout}
+    assert len({r["tp"] + r["fn"] for r in table.values()}) == 1
