@@ -27,8 +27,11 @@ BOOST_B = dict(maxIter=100, maxDepth=6, stepSize=0.1, minInstancesPerNode=20, ma
                subsamplingRate=1.0, featureSubsetStrategy="all", seed=4242)
 # Baselines.
 GRADIENT_BOOSTING = dict(maxIter=100, maxDepth=3, stepSize=0.1, seed=42)
+# Deep trees split many nodes per level: a larger aggregation budget per pass
+# and cached node ids halve the passes over the data without changing the model
+# settings.
 FOREST = dict(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=30, impurity="gini",
-              bootstrap=True, seed=42)
+              bootstrap=True, seed=42, maxMemoryInMB=1024, cacheNodeIds=True)
 
 
 # Rows per partition of data handed to an iterative learner.
