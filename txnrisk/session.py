@@ -1,17 +1,18 @@
 """Session settings and the shared work folder of a job.
 
 Jobs that save models, split tables or aligned output write below one root:
-the folder the cluster names in ``spark.checkpoint.dir``. When a session has no
-checkpoint folder yet (a fresh local session), the root falls back to a folder
-under the SQL warehouse and the checkpoint folder is pointed there as well.
+the folder the cluster names in ``spark.checkpoint.dir``. Only a local session may
+leave it unset.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -26,30 +27,41 @@ def tune_session(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def work_root(spark: SparkSession) -> str:
-    """Root folder for job output: the cluster's ``spark.checkpoint.dir``.
+    """Root folder for job output: the shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the context's checkpoint folder, and when neither is set,
-    to a folder under the SQL warehouse, which then also becomes the
-    checkpoint folder.
+    A path keeps its scheme. A local session without that setting gets a new
+    temporary folder, which then also holds its checkpoints; on a cluster the
+    setting is required, since executors do not see each other's disks.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        warehouse = _strip_scheme(spark.conf.get("spark.sql.warehouse.dir"))
-        root = os.path.join(warehouse, "txnrisk_work")
-        sc.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return _strip_scheme(root.rstrip("/")) if root.startswith("file:") else root.rstrip("/")
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="txnrisk-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and read it back.
+
+    Later stages restart from the written table, so losing an executor never
+    repeats the work behind it. Folders are new for each call and can be cleared
+    once the job that made them has ended.
+    """
+    path = f"{work_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def dataset_tag(source_dir: str) -> str:
     """Short stable tag of an input folder, so outputs of different inputs never mix."""
     base = os.path.basename(os.path.normpath(source_dir)) or "data"
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:8]
+    full = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    digest = hashlib.sha1(full.encode()).hexdigest()[:8]
     return f"{base}-{digest}"
 
 
