@@ -12,8 +12,9 @@ agree in at least 34 coordinates (all but one pair in a million), so
 
 Documents that meet are counted for agreeing coordinates, and survivors are confirmed on their
 full shingle sets. Within a list, every document is first compared with the smallest id only,
-which joins groups of copies without all their pairs. Then documents that still lie in
-different groups are compared with each other, so no link between groups is lost.
+which joins groups of copies without all their pairs. Documents that then share a list with another
+group are looked up once more, now by their full shingle sets with the same prefix filter: it
+is exact there, so it loses no link and leaves few pairs to compare.
 """
 
 from __future__ import annotations
@@ -62,17 +63,39 @@ def _signatures(size: int):
     return run
 
 
-def _postings(texts: DataFrame) -> DataFrame:
-    """``id`` and ``key`` of the posting lists in which documents are looked up."""
-    posted = texts.select("id", F.posexplode("signature").alias("i", "value")).select(
-        "id", ((F.col("i").cast("long") * 2**32) + F.col("value")).alias("key"))
+def prefix_lists(posted: DataFrame) -> DataFrame:
+    """The posting lists ``id``, ``key`` in which every sufficiently similar pair still meets.
+
+    ``posted`` has ``id``, ``key``, ``n`` (keys of ``id``) and ``needed``: how many of them a partner must share.
+    Keys of one document alone are skipped, and so are the ``needed - 1`` most frequent ones of each
+    document. ``left`` counts the shared keys of ``id`` from this one on, in order of frequency.
+    """
     lengths = posted.groupBy("key").agg(F.count(F.lit(1)).alias("length")).where("length > 1")
-    shared = posted.join(lengths, "key")
     own = Window.partitionBy("id")
-    ranked = shared.withColumns({
+    ranked = posted.join(lengths, "key").withColumns({
         "n_shared": F.count(F.lit(1)).over(own),
         "rank": F.row_number().over(own.orderBy("length", "key"))})
-    return ranked.where(F.col("rank") <= F.col("n_shared") - (LEAST_MATCHES - 1)).select("id", "key")
+    left = F.col("n_shared") - F.col("rank") + 1
+    return ranked.withColumn("left", left).where("left >= needed").select("id", "key", "n", "left")
+
+
+def _coordinates(texts: DataFrame) -> DataFrame:
+    """One posting for each coordinate and its value."""
+    return texts.select("id", F.posexplode("signature").alias("i", "value")).select(
+        "id", ((F.col("i").cast("long") * 2**32) + F.col("value")).alias("key"),
+        F.lit(COORDINATES).alias("n"), F.lit(LEAST_MATCHES).alias("needed"))
+
+
+def _shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """One posting for each shingle of ``docs``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in split_batches(batches, 100):
+            sets = [shingle_set(text.lower(), size).view(np.int64) for text in texts_of(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))],
+                                             ["id", "keys"])
+
+    sets = docs.mapInArrow(run, "id long, keys array<long>").withColumn("n", F.size("keys"))
+    return sets.select("id", "n", F.ceil(F.col("n") * percent / 100).alias("needed"), F.explode("keys").alias("key"))
 
 
 def _confirm(size: int, percent: int):
@@ -113,6 +136,25 @@ def _group(ids: DataFrame, groups: DataFrame) -> DataFrame:
         "component", F.coalesce("component", "id"))
 
 
+def _across_groups(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents that share a list but no ``component``.
+
+    The largest group of a list needs no pairs within itself, so only the others look for partners. From the
+    first key that two documents have in common on, both must have enough keys left for their overlap.
+    """
+    lists = cut_lineage(lists)
+    sizes = lists.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                    F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
+    mixed = cut_lineage(lists.join(main, "key"))
+    others = mixed.where("component != main").select(
+        "key", F.col("id").alias("x"), F.col("component").alias("cx"), F.col("n").alias("nx"), F.col("left").alias("lx"))
+    enough = (100 + percent) * F.least("left", "lx") >= percent * (F.col("n") + F.col("nx"))
+    new = (F.col("cx") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("id")))
+    return mixed.join(others, "key").where(new & enough).select(
+        F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5,
                     percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every document.
@@ -127,7 +169,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5,
         _signatures(shingle_words), "doc_id long, n_shingles long, print string, signature array<int>"))
     texts = cut_lineage(sets.where("print is not null").groupBy("print").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")))
-    lists = cut_lineage(_postings(texts))
+    lists = cut_lineage(prefix_lists(_coordinates(texts)))
 
     # First round: every document of a list with the smallest id of the list.
     heads = lists.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("length")).where("length > 1")
@@ -135,18 +177,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5,
     links = _links(first, texts, docs, shingle_words, percent)
     groups = connected_components(links)
 
-    # Second round: documents of a list that are still in different groups. The largest group
-    # of a list needs no pairs within itself, so only the others look for partners.
-    placed = cut_lineage(_group(lists, groups))
-    sizes = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                    F.count(F.lit(1)).alias("parts")).where("parts > 1").drop("parts")
-    open_lists = cut_lineage(placed.join(main, "key"))
-    others = open_lists.where("component != main").select("key", F.col("id").alias("x"),
-                                                          F.col("component").alias("cx"))
-    apart = (F.col("cx") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("x") < F.col("id")))
-    second = (open_lists.join(others, "key").where(apart)
-              .select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
+    # Second round: documents that share a list with another group, by their full shingle sets.
+    placed = _group(lists, groups)
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    apart = cut_lineage(placed.join(mixed.where("low != high"), "key").select("id", "component").distinct())
+    full = docs.join(apart.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    second = _across_groups(_group(prefix_lists(_shingles(full, shingle_words, percent)), groups), percent)
     more = _links(second.join(first, ["a", "b"], "left_anti"), texts, docs, shingle_words, percent)
     groups = connected_components(links.union(more))
 

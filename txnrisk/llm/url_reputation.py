@@ -50,17 +50,23 @@ def _domain_of(host: Column) -> tuple[Column, Column]:
     n = F.size(labels)
     second = (n > 2) & (F.length(F.element_at(labels, -1)) == 2) & F.get(labels, n - 2).isin(*SECOND_LEVEL)
     suffix_size = F.when(second, 2).otherwise(1)
-    tail = lambda size: F.array_join(F.slice(labels, F.greatest(n - size + 1, F.lit(1)), size), ".")
-    return tail(suffix_size + 1), tail(suffix_size)
+
+    def last(size: Column) -> Column:
+        return F.array_join(F.slice(labels, F.greatest(n - size + 1, F.lit(1)), size), ".")
+
+    return last(suffix_size + 1), last(suffix_size)
 
 
 def _prior_strength(rows: DataFrame, bad: str, seen: str, mean: str) -> DataFrame:
-    """One row: how many outcomes the parent's rate is worth, by the method of moments."""
+    """One row: how many outcomes the parent's rate is worth, by the method of moments.
+
+    It is worth at least two, so a single bad page never blocks a host.
+    """
     spread = F.sum(F.pow(F.col(bad) - F.col(seen) * F.col(mean), 2) / F.col(seen))
     chance = F.sum(F.col(mean) * (1 - F.col(mean)))
     extra = F.sum(F.col(mean) * (1 - F.col(mean)) * (F.col(seen) - 1))
     alike = F.least(F.greatest(F.coalesce((spread - chance) / F.nullif(extra, F.lit(0.0)), F.lit(0.1)),
-                               F.lit(0.01)), F.lit(0.9))
+                               F.lit(0.01)), F.lit(1 / 3))
     return rows.where(F.col(seen) > 0).agg(((1 - alike) / alike).alias("strength"))
 
 
