@@ -1,8 +1,7 @@
 """Line dedup: passages that were seen before are cut from later documents.
 
-A text is read as lines of at most twelve words that also end at a line break or at the
-end of a sentence, so a passage is found whether or not it was wrapped, and wherever it
-stands in a paragraph. Every three consecutive lines form a window. Windows that occur
+Lines end at line breaks and sentence ends, and long ones are wrapped after twelve words, so a
+passage is found whether or not it was wrapped, and wherever it stands in a paragraph. Every three consecutive lines form a window. Windows that occur
 twice or more in the corpus are removed wherever they occur after the first time;
 overlapping windows are merged, so whole passages go at once. The first place is the one in
 the smallest document id.
@@ -27,29 +26,29 @@ def _lines(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(LINE_PATTERN), F.lit(0))
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """``key``, ``doc_id``, ``pos`` and ``window`` of every three consecutive lines."""
-    hashed = rows.select("key", "doc_id", F.transform(
-        _lines(F.col("text")), lambda line: F.xxhash64(F.rtrim(F.translate(line, "\n\r\t", "   ")))).alias("h"))
-    count = F.size("h") - (WINDOW - 1)
-    return hashed.where(count > 0).select("key", "doc_id", F.posexplode(F.transform(
-        F.sequence(F.lit(1), count), lambda i: F.xxhash64(*[F.element_at("h", i + k) for k in range(WINDOW)])
-    )).alias("pos", "window"))
+def _windows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``pos`` and ``window`` of every three consecutive lines."""
+    hashed = docs.select("doc_id", F.transform(_lines(F.col("text")), lambda line: F.xxhash64(F.rtrim(line, F.lit(" \n\r\t")))).alias("h"))
+    following = [F.slice("h", k + 1, F.greatest(F.size("h") - k, F.lit(0))).alias(f"h{k}") for k in range(WINDOW)]
+    shifted = hashed.where(F.size("h") >= WINDOW).select("doc_id", *following)
+    names = [f"h{k}" for k in range(WINDOW)]
+    return (shifted.select("doc_id", F.posexplode(F.arrays_zip(*names)).alias("pos", "w"))
+            .where(F.col("w")[names[-1]].isNotNull())
+            .select("doc_id", "pos", F.xxhash64(*[F.col("w")[n] for n in names]).alias("window")))
 
 
-def repeated_runs(rows: DataFrame) -> DataFrame:
-    """``key`` and ``runs``: merged first and last lines of later occurrences, counted from 0."""
-    windows = cut_lineage(_windows(rows))
-    place = F.struct("doc_id", "key", "pos")
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``runs``: merged first and last lines of later occurrences, counted from 0."""
+    windows = cut_lineage(_windows(docs))
+    place = F.struct("doc_id", "pos")
     first = (windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").drop("n"))
-    later = windows.join(first, "window").where(place > F.col("first")).select("key", "pos").distinct()
-    in_text = Window.partitionBy("key").orderBy("pos")
+    later = windows.join(first, "window").where(place > F.col("first")).select("doc_id", "pos")
+    in_text = Window.partitionBy("doc_id").orderBy("pos")
     gap = F.coalesce(F.col("pos") - F.lag("pos").over(in_text) > WINDOW, F.lit(True))
     runs = (later.withColumn("run", F.sum(gap.cast("int")).over(in_text))
-            .groupBy("key", "run").agg(F.min("pos").alias("first"),
-                                       (F.max("pos") + WINDOW - 1).alias("last")))
-    return runs.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+            .groupBy("doc_id", "run").agg(F.min("pos").alias("first"), (F.max("pos") + WINDOW - 1).alias("last")))
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -58,13 +57,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
     Merged passages of fewer than ``min_words`` words stay, so short common phrases do not
     tear holes into texts. A text that is one large repetition becomes empty. Null texts stay
-    null, and texts of fewer than three lines are unchanged. Rows equal in ``doc_id`` and
-    ``text`` count as one document and are treated alike. All other columns are kept.
+    null, and texts of fewer than three lines and rows without an id are unchanged. An id stands for one
+    text; repeated rows are treated alike. All other columns are kept.
     """
     text = F.col("text").cast("string")
-    keyed = docs.select(as_struct(docs), "doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("key"))
-    found = repeated_runs(keyed.where("text is not null").select("key", "doc_id", "text"))
-    cut = keyed.join(found, "key", "left").withColumn("lines", F.when(F.col("runs").isNotNull(), _lines(F.col("text"))))
+    rows = docs.select(as_struct(docs), "doc_id", text.alias("text"))
+    found = repeated_runs(rows.where("doc_id is not null and text is not null").select("doc_id", "text"))
+    cut = rows.join(found, "doc_id", "left").withColumn("lines", F.when(F.col("runs").isNotNull(), _lines(F.col("text"))))
 
     def words(run: Column) -> Column:
         passage = F.slice("lines", run["first"] + 1, run["last"] - run["first"] + 1)
