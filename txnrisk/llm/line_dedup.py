@@ -60,10 +60,11 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     null, and texts of fewer than three lines and rows without an id are unchanged. An id stands for one
     text; repeated rows are treated alike. All other columns are kept.
     """
-    text = F.col("text").cast("string")
-    rows = docs.select(as_struct(docs), "doc_id", text.alias("text"))
-    found = repeated_runs(rows.where("doc_id is not null and text is not null").select("doc_id", "text"))
-    cut = rows.join(found, "doc_id", "left").withColumn("lines", F.when(F.col("runs").isNotNull(), _lines(F.col("text"))))
+    found = repeated_runs(docs.where("doc_id is not null and text is not null")
+                          .select("doc_id", F.col("text").cast("string")))
+    joined = docs.select(as_struct(docs), "doc_id").join(found, "doc_id", "left")
+    cut = joined.withColumn("text", F.col("row")["text"].cast("string"))
+    cut = cut.withColumn("lines", F.when(F.col("runs").isNotNull(), _lines(F.col("text"))))
 
     def words(run: Column) -> Column:
         passage = F.slice("lines", run["first"] + 1, run["last"] - run["first"] + 1)

@@ -120,11 +120,11 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     """
     plan = (mix_plan(docs, **settings).where("taken > 0").groupBy(F.col("doc_id").alias("id"), "size")
             .agg(F.max("taken").alias("taken")))
-    text = F.col("text").cast("string")
-    sized = docs.select(as_struct(docs), "doc_id", text.alias("text"),
-                        F.regexp_count(text, F.lit(WORD_PATTERN)).cast("long").alias("words"))
+    words = F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)).cast("long")
+    sized = docs.select(as_struct(docs), "doc_id", words.alias("words"))
     passes = sized.join(plan, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("words") == F.col("size"))).withColumn(
         "pass", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    passes = passes.withColumn("text", F.col("row")["text"].cast("string"))
     left = F.least(F.col("taken") - (F.col("pass") - 1) * F.col("size"), F.col("size"))
     pieces = F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0))
     part = F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")
