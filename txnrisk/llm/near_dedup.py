@@ -113,7 +113,7 @@ def _confirm(size: int, percent: int):
     return run
 
 
-def _links(pairs: DataFrame, texts: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, full: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that agree in enough coordinates and are similar on their full sets."""
     def side(name: str) -> DataFrame:
         return texts.select(F.col("id").alias(name), F.col("n").alias(f"n_{name}"),
@@ -123,8 +123,6 @@ def _links(pairs: DataFrame, texts: DataFrame, docs: DataFrame, size: int, perce
     close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     pairs = cut_lineage(pairs.join(side("a"), "a").join(side("b"), "b")
                         .where(close & (agree >= LEAST_MATCHES)).select("a", "b"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    full = cut_lineage(docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text")))
     both = (pairs.join(full.toDF("b", "text_b"), "b").join(full.toDF("a", "text_a"), "a")
             .select("a", "b", "text_a", "text_b"))
     return cut_lineage(both.mapInArrow(_confirm(size, percent), "a long, b long"))
@@ -171,19 +169,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5,
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")))
     lists = cut_lineage(prefix_lists(_coordinates(texts)))
 
+    # Only documents with a possible partner are needed in full; they are picked out once.
+    partnered = lists.select(F.col("id").alias("doc_id")).distinct()
+    full = cut_lineage(docs.join(partnered, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text")))
+
     # First round: every document of a list with the smallest id of the list.
     heads = lists.groupBy("key").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("length")).where("length > 1")
     first = lists.join(heads, "key").where("id != a").select("a", F.col("id").alias("b")).distinct()
-    links = _links(first, texts, docs, shingle_words, percent)
+    links = _links(first, texts, full, shingle_words, percent)
     groups = connected_components(links)
 
     # Second round: documents that share a list with another group, by their full shingle sets.
     placed = _group(lists, groups)
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = cut_lineage(placed.join(mixed.where("low != high"), "key").select("id", "component").distinct())
-    full = docs.join(apart.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-    second = _across_groups(_group(prefix_lists(_shingles(full, shingle_words, percent)), groups), percent)
-    more = _links(second.join(first, ["a", "b"], "left_anti"), texts, docs, shingle_words, percent)
+    open_texts = full.join(apart.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    second = _across_groups(_group(prefix_lists(_shingles(open_texts, shingle_words, percent)), groups), percent)
+    more = _links(second.join(first, ["a", "b"], "left_anti"), texts, full, shingle_words, percent)
     groups = connected_components(links.union(more))
 
     members = _group(texts.select("id", "print"), groups).select("print", "component")
