@@ -193,3 +193,34 @@ def test_fold_scores_statistics(spark):
     r = tuning_log.cv_results(folds).first()
     assert r["mean_f1"] == pytest.approx(0.994107, abs=1e-6)
     assert r["std_f1"] == pytest.approx(0.003811, abs=1e-6)
+
+
+def test_quantiles_and_confusion_without_values(spark):
+    from txnrisk.operators.evaluation import confusion_cells, confusion_totals
+    from txnrisk.operators.quantiles import box_stats
+    nothing = spark.createDataFrame([("a", None), ("b", float("nan"))], "g string, x double")
+    assert box_stats(nothing, "x", ["g"]).count() == 0
+    assert box_stats(nothing.limit(0), "x").count() == 0
+    scored = spark.createDataFrame([], "model string, y int, score double")
+    assert [tuple(r) for r in confusion_cells(confusion_totals(scored)).collect()] == [
+        (0, 0, 0), (0, 1, 0), (1, 0, 0), (1, 1, 0)]
+
+
+def test_oversampling_of_copies_is_repeatable(spark):
+    from txnrisk.operators.smote import oversample
+    rows = [(i, i < 40, [1.0, 2.0] if i < 35 else [float(i), 1e4 * i]) for i in range(140)]
+    table = spark.createDataFrame(rows, "transaction_id long, is_fraud boolean, features array<double>")
+    one, other = (sorted(tuple(r.features) for r in oversample(table.repartition(n)).where("synthetic").collect())
+                  for n in (1, 5))
+    assert len(one) == 60
+    assert one == other
+
+
+def test_saved_models_belong_to_their_data(spark, tmp_path):
+    from txnrisk.plans.models import _model_dir
+    table = f"{tmp_path}/payments.parquet"
+    spark.range(10).write.parquet(table)
+    first = _model_dir(spark, str(tmp_path), "boost_a")
+    assert first == _model_dir(spark, str(tmp_path), "boost_a")
+    spark.range(5).write.mode("overwrite").parquet(table)
+    assert first != _model_dir(spark, str(tmp_path), "boost_a")

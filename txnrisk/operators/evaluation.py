@@ -27,13 +27,21 @@ def _ratio(num: Column, den: Column) -> Column:
     return F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0))
 
 
-def confusion_counts(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """tp, fp, fn, tn per model with fraud predicted at score >= threshold."""
+def _confusion(threshold: float) -> list[Column]:
     pred = F.col("score") >= F.lit(threshold)
     pos = F.col("y") == 1
-    return scored.groupBy("model").agg(
-        F.count_if(pred & pos).alias("tp"), F.count_if(pred & ~pos).alias("fp"),
-        F.count_if(~pred & pos).alias("fn"), F.count_if(~pred & ~pos).alias("tn"))
+    return [F.count_if(pred & pos).alias("tp"), F.count_if(pred & ~pos).alias("fp"),
+            F.count_if(~pred & pos).alias("fn"), F.count_if(~pred & ~pos).alias("tn")]
+
+
+def confusion_counts(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """tp, fp, fn, tn per model with fraud predicted at score >= threshold."""
+    return scored.groupBy("model").agg(*_confusion(threshold))
+
+
+def confusion_totals(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """tp, fp, fn, tn over all rows: always one row, zeros without input."""
+    return scored.agg(*_confusion(threshold))
 
 
 def with_metrics(counts: DataFrame) -> DataFrame:

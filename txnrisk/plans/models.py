@@ -4,13 +4,14 @@ Training rows are the stratified split of aligned labelled payments; scaling
 and vocabularies are fitted on training rows only. Each boosted model reads
 only the slots its leaf-size rule lets it split on (see ``splittable_slots``);
 its slot list is saved beside it, and importances are reported over all slots.
-Fitted models are saved below the work folder and reused by later jobs on the
-same input, so scoring never retrains a bundle that already exists.
+Fitted models are saved below the work folder and reused by later jobs as long as
+the payments files and the settings are unchanged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.errors import AnalysisException
@@ -37,7 +38,16 @@ def run_id(now: dt.datetime | None = None) -> str:
 
 
 def _model_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
-    return output_path(spark, source_dir, "models", *parts)
+    """Folder of models fitted on the present payments files with the present settings.
+
+    Its name changes with either, so a saved model is never used for other data.
+    """
+    files = (spark.read.parquet(os.path.join(source_dir, "payments.parquet"))
+             .select("_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+             .agg(F.sum(F.xxhash64("file_name", "file_size", "file_modification_time").cast("decimal(38,0)")))
+             .first()[0])
+    version = hashlib.sha1(f"{files}|{ENSEMBLE_MODELS}".encode()).hexdigest()[:12]
+    return output_path(spark, source_dir, "models", version, *parts)
 
 
 def _exists(spark: SparkSession, path: str, marker: str = "metadata") -> bool:

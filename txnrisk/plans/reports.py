@@ -308,8 +308,7 @@ def binary_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    counts = ev.confusion_counts(_long(spark, source_dir).where(F.col("model") == "ensemble"))
-    return ev.confusion_cells(counts)
+    return ev.confusion_cells(ev.confusion_totals(_long(spark, source_dir).where(F.col("model") == "ensemble")))
 
 
 def classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
