@@ -224,3 +224,14 @@ def test_saved_models_belong_to_their_data(spark, tmp_path):
     assert first == _model_dir(spark, str(tmp_path), "boost_a")
     spark.range(5).write.mode("overwrite").parquet(table)
     assert first != _model_dir(spark, str(tmp_path), "boost_a")
+
+
+def test_clean_aligned_feed_zeroes_previous_times(spark):
+    from helpers import data_dir
+    from txnrisk.plans import align
+    cleaned = align.clean_aligned_feed(spark, data_dir("sf0.001"))
+    aligned = align.align_partner_feed(spark, data_dir("sf0.001"))
+    zeroed = [c for c in aligned.columns if c.startswith("prev_timestamp_")]
+    assert cleaned.schema.simpleString() == aligned.schema.simpleString()
+    assert cleaned.select(zeroed).distinct().collect() == [(0, 0, 0)]
+    assert cleaned.drop(*zeroed).exceptAll(aligned.drop(*zeroed)).count() == 0

@@ -160,6 +160,12 @@ def clean_for_scoring(pending: DataFrame) -> DataFrame:
         "ip_address", "device_id", "amount", *[v.alias(k) for k, v in parts.items()])
 
 
+def clean_without_time(rows: DataFrame) -> DataFrame:
+    """Pre-scoring cleanup of a table without a raw time: previous-time columns 0, addresses dropped."""
+    zeros = {f"prev_timestamp_{part}": F.lit(0).cast("bigint") for part in ("hour", "day", "weekday")}
+    return rows.withColumns(zeros).drop("shipping_address", "ip_address")
+
+
 def calendar_address_features(payments: DataFrame) -> DataFrame:
     """Hour, weekday (Monday 0) and month of the event time; city and country of the address."""
     ts = parse_event_time(F.col("timestamp"))

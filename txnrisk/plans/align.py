@@ -8,6 +8,7 @@ stop gives the same table) and returns the written table.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,7 +157,7 @@ def align_transactions(spark: SparkSession, source_dir: str,
     replaced = ops.replaced_time_count(payments).first()["replaced"]
     log.info("align_transactions: %d event times replaced by the fill-in time", replaced)
     aligned = ops.align_transactions(payments, as_of)
-    return materialize(aligned, output_path(spark, source_dir, "aligned", "payments"))
+    return materialize(aligned, output_path(spark, source_dir, "aligned", "payments", uuid.uuid4().hex))
 
 
 def aligned_pending(spark: SparkSession, source_dir: str,
@@ -164,7 +165,7 @@ def aligned_pending(spark: SparkSession, source_dir: str,
     """Pending payments aligned the same way (no label), written once per input folder."""
     tune_session(spark)
     aligned = ops.align_transactions(read_pending(spark, source_dir), as_of)
-    return materialize(aligned, output_path(spark, source_dir, "aligned", "pending_payments"))
+    return materialize(aligned, output_path(spark, source_dir, "aligned", "pending_payments", uuid.uuid4().hex))
 
 
 def align_partner_feed(spark: SparkSession, source_dir: str,
@@ -172,7 +173,7 @@ def align_partner_feed(spark: SparkSession, source_dir: str,
     """Align the partner channel; write and return the table."""
     tune_session(spark)
     aligned = ops.align_partner_feed(read_partner(spark, source_dir), as_of)
-    return materialize(aligned, output_path(spark, source_dir, "aligned", "partner_payments"))
+    return materialize(aligned, output_path(spark, source_dir, "aligned", "partner_payments", uuid.uuid4().hex))
 
 
 def unified_transactions(spark: SparkSession, source_dir: str,
@@ -181,7 +182,7 @@ def unified_transactions(spark: SparkSession, source_dir: str,
     tune_session(spark)
     rows = ops.unified_transactions(read_payments(spark, source_dir),
                                     read_partner(spark, source_dir), as_of)
-    return materialize(rows, output_path(spark, source_dir, "aligned", "unified"))
+    return materialize(rows, output_path(spark, source_dir, "aligned", "unified", uuid.uuid4().hex))
 
 
 def alignment_warnings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,6 +197,11 @@ def clean_for_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.clean_for_scoring(read_pending(spark, source_dir))
 
 
+def clean_aligned_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The same cleanup of the aligned partner channel, which has no raw time column."""
+    return ops.clean_without_time(align_partner_feed(spark, source_dir))
+
+
 def calendar_address_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hour, weekday, month, city and country of each payment."""
     return ops.calendar_address_features(read_payments(spark, source_dir))
