@@ -50,6 +50,12 @@ def to_micros(ts_ntz: Column) -> Column:
     return (seconds * F.lit(MICROS_PER_SECOND)).cast("bigint")
 
 
+def utc_wall_time(instant: Column) -> Column:
+    """The UTC wall clock of an instant to the second, whatever the session time zone."""
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    return epoch + F.make_dt_interval(secs=F.unix_seconds(instant).cast("decimal(18,6)"))
+
+
 def hour_of(ts: Column) -> Column:
     return F.hour(ts)
 

@@ -9,6 +9,7 @@ distributed pass (see ``txnrisk.operators.history``).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from txnrisk.functions.text import address_city, address_country, nan_to_null, parse_flag
 from txnrisk.functions.timeparts import as_of_literal, calendar_parts, parse_event_time
 from txnrisk.operators.history import add_history_features
+from txnrisk.operators.ordering import range_buckets, running_total
+
+log = logging.getLogger("txnrisk")
 
 ALIGNED_COLUMNS = [
     "transaction_id", "customer_id", "product_id", "payment_method", "device_id", "amount",
@@ -25,7 +29,6 @@ ALIGNED_COLUMNS = [
 ]
 
 # Alternative column names accepted for each model column, in order of preference.
-# The first group is what feeds deliver today; the second group is also accepted.
 COLUMN_ALIASES = {
     "transaction_id": ["trans_id"],
     "customer_id": ["cust_id", "user_id"],
@@ -106,6 +109,74 @@ def align_partner_feed(partner: DataFrame, as_of: dt.datetime | str | None = Non
     return align_rows(partner_rows(partner, as_of), bucket_hours=bucket_hours)
 
 
+def spread_times(feed: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Add ``event_time`` to a feed without times: one minute apart, the last row at ``as_of``.
+
+    Rows are taken in order of arrival (``ingested_at``), then id, then the other columns.
+    """
+    first = [c for c in ("ingested_at", "transaction_id") if c in feed.columns]
+    order = [*first, *[c for c in feed.columns if c not in first]]
+    placed = running_total(range_buckets(feed, order), [F.col(c) for c in order], F.col("_range"), out="_place")
+    minutes_ago = F.lit(feed.count() - 1) - F.col("_place")
+    ago = F.make_dt_interval(days=F.floor(minutes_ago / 1440).cast("int"), mins=(minutes_ago % 1440).cast("int"))
+    return placed.withColumn("event_time", as_of_literal(as_of) - ago).drop("_range", "_place")
+
+
+def convert_columns(feed: DataFrame) -> DataFrame:
+    """Text columns of a feed in the types of the model schema.
+
+    A column with a value that does not fit its type stays text as a whole, with a warning.
+    Labels are written ``true`` or ``false``.
+    """
+    readings = {"customer_id": F.col("customer_id").try_cast("bigint"),
+                "product_id": F.col("product_id").try_cast("bigint"),
+                "amount": F.col("amount").try_cast("double"),
+                "is_fraud": parse_flag(F.col("is_fraud")).cast("string")}
+    types = dict(feed.dtypes)
+    readings = {c: reading for c, reading in readings.items() if types.get(c) == "string"}
+    if not readings:
+        return feed
+    misfits = feed.agg(*[F.count_if(F.col(c).isNotNull() & reading.isNull()).alias(c)
+                         for c, reading in readings.items()]).first()
+    for c in readings:
+        if misfits[c]:
+            log.warning("column %s stays text: %d values do not fit its type", c, misfits[c])
+    return feed.withColumns({c: reading for c, reading in readings.items() if not misfits[c]})
+
+
+def align_feed(feed: DataFrame, as_of: dt.datetime | str | None = None, bucket_hours: float = 6.0) -> DataFrame:
+    """Any feed of payments in the model schema, with ``event_time`` as an extra first column.
+
+    Known alternative column names are accepted, and model columns that the feed lacks are left
+    out. Without a customer column all rows belong to customer 0; without a time column rows get
+    times one minute apart that end at ``as_of``.
+    """
+    rows = convert_columns(rename_aliases(feed))
+    if "customer_id" not in rows.columns:
+        log.warning("no customer column: all rows are taken as customer 0")
+        rows = rows.withColumn("customer_id", F.lit(0).cast("bigint"))
+    if "timestamp" in rows.columns:
+        time = parse_event_time(F.col("timestamp").cast("string"))
+        replaced = rows.agg(F.count_if(time.isNull())).first()[0]
+        if replaced:
+            log.warning("%d event times are missing or unreadable and were replaced", replaced)
+        rows = rows.withColumn("event_time", _event_time(time, as_of))
+    else:
+        log.warning("no time column: rows get times one minute apart")
+        rows = spread_times(rows, as_of)
+    if dict(rows.dtypes).get("amount") == "double":
+        rows = rows.withColumn("amount", nan_to_null(F.col("amount")))
+
+    given = [c for c in ALIGNED_COLUMNS if c in rows.columns]
+    ties = []
+    if "transaction_id" in given:
+        rows = rows.withColumn("_no_id", F.col("transaction_id").isNull())
+        ties = ["_no_id", "transaction_id"]
+    featured = add_history_features(rows.select("event_time", *given, *ties[:1]), tie_cols=ties,
+                                    bucket_hours=bucket_hours)
+    return featured.select("event_time", *[c for c in ALIGNED_COLUMNS if c in featured.columns])
+
+
 def unified_transactions(payments: DataFrame, partner: DataFrame,
                          as_of: dt.datetime | str | None = None,
                          bucket_hours: float = 6.0) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.ordering import running_total
+from txnrisk.operators.ordering import range_buckets, running_total
 
 NUMERIC_FEATURES = ["amount", "time_since_last_transaction", "prev_timestamp_hour",
                     "prev_timestamp_day", "prev_timestamp_weekday"]
@@ -23,12 +23,12 @@ def sorted_vocabulary(df: DataFrame, col: str, null_last: bool = False) -> DataF
     """(value, code): distinct non-NULL values coded 0..k-1 in code-point order.
 
     With ``null_last`` a NULL entry is added with code k when the column has
-    NULLs. Distinct values are numbered with ``running_total`` bucketed by a
-    two-character prefix, so a large vocabulary is not sorted in one task.
+    NULLs. Distinct values are numbered by ranges of similar size, so a large vocabulary is
+    not sorted in one task, even if all its values begin alike.
     """
     values = df.select(F.col(col).alias("value")).distinct()
-    known = values.where(F.col("value").isNotNull())
-    coded = running_total(known, [F.col("value")], F.substring("value", 1, 2), out="code")
+    known = range_buckets(values.where(F.col("value").isNotNull()), ["value"])
+    coded = running_total(known, [F.col("value")], F.col("_range"), out="code")
     coded = coded.select("value", F.col("code").cast("int").alias("code"))
     if not null_last:
         return coded

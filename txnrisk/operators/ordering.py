@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnrisk.functions.hashing import hash32
+from txnrisk.session import cut_lineage
 
 DEFAULT_BUCKETS = 4096
 
@@ -32,6 +33,15 @@ def unit_bucket(x: Column, buckets: int = DEFAULT_BUCKETS, descending: bool = Fa
     return F.lit(buckets) - b if descending else b
 
 
+def range_buckets(df: DataFrame, order: Sequence[Column | str], out: str = "_range") -> DataFrame:
+    """Add ``out``: the number of the row's range in ``order``, NULL first.
+
+    Spark samples the cut points, so ranges are of similar size however the values are
+    spread. The table is written once, which fixes the ranges for every later use.
+    """
+    return cut_lineage(df.repartitionByRange(*order).withColumn(out, F.spark_partition_id()))
+
+
 def running_total(df: DataFrame, order: Sequence[Column], bucket: Column,
                   strata: Sequence[str] = (), weight: Column | None = None,
                   out: str = "_before") -> DataFrame:

@@ -8,8 +8,8 @@ stop gives the same table) and returns the written table.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import align as ops
 from txnrisk.operators.history import asof_backward
 from txnrisk.session import output_path, tune_session
-from txnrisk.sources.files import materialize
+from txnrisk.sources.files import materialize, write_csv
 from txnrisk.sources.tables import read_partner, read_payments, read_pending
 
 log = logging.getLogger("txnrisk")
@@ -176,6 +176,22 @@ def align_partner_feed(spark: SparkSession, source_dir: str,
     return materialize(aligned, output_path(spark, source_dir, "aligned", "partner_payments", uuid.uuid4().hex))
 
 
+def align_feed(feed: DataFrame, path: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Align any feed of payments, such as a CSV file read with ``read_csv``.
+
+    The aligned rows go to ``path/table`` as Parquet and, sorted by customer and time, to
+    ``path/csv``. The first five are logged.
+    """
+    tune_session(feed.sparkSession)
+    timed = materialize(ops.align_feed(feed, as_of), f"{path}/table")
+    in_order = timed.orderBy("customer_id", "event_time")
+    aligned = timed.drop("event_time")
+    write_csv(in_order.select(*aligned.columns), f"{path}/csv")
+    for row in in_order.select(*aligned.columns).take(5):
+        log.info("aligned: %s", row.asDict())
+    return aligned
+
+
 def unified_transactions(spark: SparkSession, source_dir: str,
                          as_of: dt.datetime | str | None = None) -> DataFrame:
     """Both channels with histories across channels; write and return the table."""

@@ -9,18 +9,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                fmt: str = "parquet") -> str:
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` to ``path``, replacing earlier output; returns the path."""
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if fmt == "csv":
-        writer = writer.option("header", "true")
-    writer.save(path)
+    writer.parquet(path)
     return path
 
 
@@ -30,16 +27,18 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV; an empty field is missing. Types are inferred without a schema."""
-    reader = spark.read.option("header", "true").option("emptyValue", None)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+# Quotes are doubled inside quoted fields, so any text survives, line breaks and backslashes included.
+_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headed CSV with every column as text; an empty field is NULL."""
+    rows = spark.read.options(**_CSV_OPTIONS, multiLine="true").csv(path)
+    return rows.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in rows.columns])
 
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write a headed CSV folder, replacing earlier output."""
-    return write_table(df, path, fmt="csv")
+    df.write.mode("overwrite").options(**_CSV_OPTIONS, quoteAll="true").csv(path)
+    return path
