@@ -1,50 +1,65 @@
-"""Scoring a boosted model cut to fewer rounds equals fitting that many rounds."""
+"""Boosted models fitted one per task equal MLlib's, also when cut to fewer rounds."""
 
 import random
 
-from pyspark.ml.linalg import Vectors
+import numpy as np
+import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
+from txnrisk.operators import boosting
 from txnrisk.operators import models as ml
 from txnrisk.operators import tuning as tn
 
 
 def _rows(spark, n=400, seed=7):
+    """Few distinct values a feature, so that both learners can split between all of them."""
     rnd = random.Random(seed)
     data = []
-    for _ in range(n):
-        x = [rnd.gauss(0, 1) for _ in range(3)]
-        y = 1.0 if x[0] + 0.5 * x[1] * x[2] + rnd.gauss(0, 0.7) > 1.0 else 0.0
-        data.append((y, Vectors.dense(x)))
-    return spark.createDataFrame(data, ["label", "features"])
+    for i in range(n):
+        x = [round(rnd.gauss(0, 1) * 4) / 4 for _ in range(3)]
+        x = [max(-2.0, min(2.0, v)) for v in x]
+        y = 1 if x[0] + 0.5 * x[1] * x[2] + rnd.gauss(0, 0.7) > 1.0 else 0
+        data.append((i, i % 2, y, x))
+    return spark.createDataFrame(data, "transaction_id long, fold int, label int, features array<double>")
 
 
-def _body(tree):
-    """A tree's splits and leaf values, without its uid line."""
-    return tree.toDebugString.split("\n", 1)[1]
+def test_rounds_match_separate_mllib_fits(spark):
+    """Compared on the fitted rows: cuts through a gap between them are equally good anywhere in it."""
+    train = _rows(spark)
+    vectors = train.coalesce(1).select(F.col("label").cast("double"), array_to_vector("features").alias("features"))
+    x, y = (np.array(c) for c in zip(*[(r.features, 2.0 * r.label - 1) for r in train.collect()], strict=True))
+    trees = boosting.fit_trees(x, y, 30, 0.2, 3)
+    staged = dict(boosting.staged_margins(x, trees, [5, 17, 30]))
+    for rounds in (5, 17, 30):
+        model = tn.estimator_for("boosting", {"learning_rate": 0.2, "depth": 3, "rounds": rounds}, 0).fit(vectors)
+        theirs = [r[0] for r in model.transform(vectors).select(ml.positive_probability()).collect()]
+        assert 1 / (1 + np.exp(-2 * staged[rounds])) == pytest.approx(np.array(theirs), abs=1e-9)
 
 
-def test_truncated_rounds_match_separate_fits(spark, tmp_path):
-    train, test = _rows(spark), _rows(spark, 200, seed=8)
-    params = {"learning_rate": 0.2, "depth": 3}
-    full = tn.estimator_for("boosting", {**params, "rounds": 30}, 0).fit(train)
-    path = str(tmp_path / "full")
-    full.write().overwrite().save(path)
-    staged = tn.staged_f1(spark, full, path, test, [5, 17, 30])
-    assert staged is not None
-    for k in (5, 17, 30):
-        alone = tn.estimator_for("boosting", {**params, "rounds": k}, 0).fit(train)
-        assert [_body(t) for t in alone.trees] == [_body(t) for t in full.trees[:k]]
-        assert staged[k] == tn.fraud_f1(alone, test)
+def test_counts_of_held_out_rows(spark):
+    rows = _rows(spark).repartition(5)
+    fits = [(0, 0, 12, 0.1, 3), (1, 1, 12, 0.1, 2)]
+    fitted = boosting.fit_boosted(rows, fits)
+    found = {(r.fit, r.rounds): (r.tp, r.fp, r.fn)
+             for r in boosting.staged_counts(rows, fitted, {0: 1, 1: 0}, [4, 12]).collect()}
+    data = rows.toPandas().sort_values("transaction_id")
+    for number, fold, rounds, rate, depth in fits:
+        own, other = data[data.fold == fold], data[data.fold != fold]
+        x = np.stack(own.features)
+        order = np.lexsort((own.label, *x.T))
+        trees = boosting.fit_trees(x[order], 2.0 * own.label.to_numpy()[order] - 1, rounds, rate, depth)
+        for stage, margin in boosting.staged_margins(np.stack(other.features), trees, [4, 12]):
+            true, flagged = other.label.to_numpy() == 1, margin >= 0
+            assert found.pop((number, stage)) == (
+                (true & flagged).sum(), (~true & flagged).sum(), (true & ~flagged).sum())
+    assert not found
 
 
-def test_leaf_table_rebuilds_margins(spark, tmp_path):
-    train = _rows(spark)
-    model = tn.estimator_for("boosting", {"learning_rate": 0.1, "depth": 4, "rounds": 12}, 0).fit(train)
-    path = str(tmp_path / "m")
-    model.write().overwrite().save(path)
-    leaves = tn.leaf_contributions(spark, model, path).collect()
-    assert len({(r["tree"], r["leaf"]) for r in leaves}) == len(leaves)
-    assert {r["tree"] for r in leaves} == set(range(12))
+def test_fitted_rows_are_bounded(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "transaction_id")
+    assert tn.bounded(rows, 5000).count() == 5000
+    assert 800 < tn.bounded(rows, 1000).count() < 1200
 
 
 def test_right_sized_never_adds_partitions(spark):

@@ -1,31 +1,33 @@
 """Cross-validated grid search with oversampling inside each training fold.
 
-Each fit is an ordinary MLlib job; fits run concurrently from a small thread
-pool, which Spark schedules side by side. The fold data are oversampled once
-per fold and cached, then shared by every candidate. Only per-fit scores and
-times (one row per fit) reach the driver.
-
-Boosting candidates that differ only in their number of rounds share one
-fit: MLlib grows round m from the rounds before it alone (no row or feature
-sampling here), so the first k trees of the longest fit are the k-round
-model. Each shorter candidate is scored from per-tree leaf values of that
-fit, and the full-length score is checked against MLlib's own before use.
+Each fold's training rows are oversampled once, written as a table and shared by every
+candidate. Models are fitted on at most ``MAX_FIT_ROWS`` labelled rows; held-out rows are all
+scored. Boosting candidates are fitted side by side, one task each, and those that differ only in
+their number of rounds share one fit, whose first trees are the shorter model. Other families are
+ordinary MLlib fits that run concurrently from a small thread pool.
 """
 
 from __future__ import annotations
 
 import itertools
+import logging
 import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from txnrisk.functions.hashing import uniform
 from txnrisk.operators import models as ml
+from txnrisk.operators.boosting import fit_boosted, staged_counts
 from txnrisk.operators.evaluation import confusion_counts, with_metrics
 from txnrisk.operators.smote import oversample
+from txnrisk.session import cut_lineage
+
+MAX_FIT_ROWS = 50_000       # labelled rows that the models of a search are fitted on
 
 # Gradient-boosting grid: rounds x learning rate x depth.
 BOOSTING_GRID = {"rounds": [100, 200, 300], "learning_rate": [0.01, 0.1, 0.2], "depth": [3, 4, 5]}
@@ -63,107 +65,76 @@ def _as_training(rows: DataFrame) -> DataFrame:
                        array_to_vector("features").alias("features"))
 
 
-def leaf_contributions(spark: SparkSession, model, model_path: str) -> DataFrame:
-    """(tree, leaf, contribution): each leaf's value times its tree's weight.
-
-    Leaves are numbered within a tree from left to right, as in the model's
-    ``leafCol`` output; the saved node table numbers nodes depth first, left
-    child first, so that order is the order of node ids. The table has one
-    row per leaf (at most trees x 2^depth), small enough to broadcast.
-    """
-    nodes = spark.read.parquet(f"{model_path}/data")
-    weights = spark.createDataFrame(list(enumerate(model.treeWeights)), "tree int, weight double")
-    leaves = nodes.where(F.col("nodeData.leftChild") < 0).select(
-        F.col("treeID").alias("tree"), F.col("nodeData.id").alias("node"),
-        F.col("nodeData.prediction").alias("value"))
-    return (leaves.withColumn("leaf", (F.row_number().over(Window.partitionBy("tree").orderBy("node")) - 1)
-                              .cast("int"))
-            .join(weights, "tree").select("tree", "leaf", (F.col("value") * F.col("weight")).alias("contribution")))
-
-
-def staged_f1(spark: SparkSession, model, model_path: str, rows: DataFrame,
-              stages: Sequence[int], threshold: float = 0.5) -> dict[int, float] | None:
-    """Fraud-class F1 on ``rows`` of the model cut to each number of trees in ``stages``.
-
-    Returns None when the full-length margin rebuilt from leaves differs from
-    the model's own, so callers can fall back to separate fits.
-    """
-    n_trees = len(model.treeWeights)
-    scored = model.copy().setLeafCol("_leaves").transform(rows.withColumn("_row", F.monotonically_increasing_id()))
-    cells = scored.select("_row", "label", vector_to_array("raw")[1].alias("_margin"),
-                          F.posexplode(vector_to_array("_leaves")).alias("tree", "leaf"))
-    cells = cells.withColumn("leaf", F.col("leaf").cast("int"))
-    parts = cells.join(F.broadcast(leaf_contributions(spark, model, model_path)), ["tree", "leaf"])
-    per_row = parts.groupBy("_row", "label", "_margin").agg(
-        *[F.sum(F.when(F.col("tree") < k, F.col("contribution")).otherwise(0.0)).alias(f"m{k}") for k in stages],
-        F.sum("contribution").alias("_full"))
-    stage_cells = F.array(*[F.struct(F.lit(str(k)).alias("model"),
-                                     (F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col(f"m{k}")))).alias("score"))
-                            for k in stages])
-    longf = per_row.select(F.when(F.col("label") == 1.0, 1).otherwise(0).alias("y"),
-                           F.abs(F.col("_full") - F.col("_margin")).alias("_err"), F.inline(stage_cells))
-    longf = longf.persist()
-    worst = longf.agg(F.max("_err")).first()[0]
-    out = None
-    if worst is None or worst <= 1e-9 * max(1, n_trees):
-        out = {int(r["model"]): r["f1"] for r in with_metrics(confusion_counts(longf, threshold)).collect()}
-    longf.unpersist()
-    return out
+def bounded(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` if there are at most ``most``, else about that many by a hash of their id."""
+    n = rows.count()
+    if n <= most:
+        return rows
+    logging.getLogger("txnrisk").info("models are fitted on about %d of %d labelled rows", most, n)
+    return rows.where(uniform("fitted rows", F.col("transaction_id").cast("string")) < most / n)
+
+
+def _boosting_scores(spark: SparkSession, trains: list[DataFrame], rows: DataFrame,
+                     candidates: list[dict]) -> DataFrame:
+    longest: dict[tuple, int] = {}
+    for p in candidates:
+        shape = (p["learning_rate"], p["depth"])
+        longest[shape] = max(longest.get(shape, 0), p["rounds"])
+    shapes = [(f, shape) for shape in longest for f in range(len(trains))]
+    fits = [(i, f, longest[shape], *shape) for i, (f, shape) in enumerate(shapes)]
+    train = reduce(DataFrame.unionByName, [
+        t.select(F.lit(f).alias("fold"), F.col("is_fraud").cast("int").alias("label"), "features")
+        for f, t in enumerate(trains)])
+    fitted = cut_lineage(fit_boosted(train, fits))
+    counts = staged_counts(rows.select("fold", F.col("is_fraud").cast("int").alias("label"), "features"), fitted,
+                           {i: f for i, (f, _) in enumerate(shapes)}, sorted({p["rounds"] for p in candidates}))
+    names = [(i, p["rounds"], c, f) for i, (f, shape) in enumerate(shapes)
+             for c, p in enumerate(candidates) if (p["learning_rate"], p["depth"]) == shape]
+    named = spark.createDataFrame(names, "fit int, rounds int, candidate int, fold int")
+    double = 2 * F.col("tp")
+    return (named.join(counts.withColumnRenamed("seconds", "score_seconds"), ["fit", "rounds"], "left")
+            .join(fitted.select("fit", F.col("seconds").alias("fit_seconds")), "fit")
+            .select("candidate", "fold", "fit_seconds", "score_seconds",
+                    F.coalesce(F.try_divide(double, double + F.col("fp") + F.col("fn")), F.lit(0.0)).alias("f1")))
 
 
 def cross_validate(spark: SparkSession, rows: DataFrame, family: str, candidates: list[dict],
                    folds: int = 5, parallelism: int = 4,
                    oversampler: Callable[[DataFrame], DataFrame] = oversample,
-                   model_dir: str | None = None) -> DataFrame:
+                   max_rows: int = MAX_FIT_ROWS) -> DataFrame:
     """Per (candidate, fold): F1 of the fraud class on the held-out fold and the fit time.
 
-    ``rows`` holds (transaction_id, is_fraud, features array, fold). Training
-    folds are oversampled; the held-out fold never is. With ``model_dir``,
-    boosting candidates that differ only in rounds share the fit of the
-    longest; their fit_seconds is the time of that shared fit.
+    ``rows`` holds (transaction_id, is_fraud, features array, fold). Training folds are
+    oversampled, from at most about ``max_rows`` rows in all; the held-out fold never is. Candidates
+    that share a fit report the time of that fit.
     """
-    fold_data = []
-    for f in range(folds):
-        train = _as_training(oversampler(rows.where(F.col("fold") != f).drop("fold"))).persist()
-        n = train.count()
-        train = ml.right_sized(train, n).persist()
-        test = _as_training(rows.where(F.col("fold") == f))
-        test = ml.right_sized(test, n).persist()
-        fold_data.append((train, test, train.count()))
+    fitted_on = bounded(rows, max_rows)
 
-    def fit_one(idx, params, f):
+    def training_table(f: int) -> DataFrame:
+        return cut_lineage(oversampler(fitted_on.where(F.col("fold") != f).drop("fold")))
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        trains = list(pool.map(training_table, range(folds)))
+    if family == "boosting":
+        return _boosting_scores(spark, trains, rows, candidates)
+
+    def fit_one(job: tuple[int, int]) -> tuple:
+        candidate, f = job
         train, test, n = fold_data[f]
         start = time.time()
-        model = estimator_for(family, params, n).fit(train)
+        model = estimator_for(family, candidates[candidate], n).fit(train)
         fit_seconds = time.time() - start
         start = time.time()
         score = fraud_f1(model, test)
-        return [(idx, f, fit_seconds, time.time() - start, score)]
+        return candidate, f, fit_seconds, time.time() - start, score
 
-    def fit_shared(group, f):
-        train, test, n = fold_data[f]
-        longest = max(group, key=lambda item: item[1]["rounds"])
-        start = time.time()
-        model = estimator_for(family, longest[1], n).fit(train)
-        fit_seconds = time.time() - start
-        path = f"{model_dir}/rate{longest[1]['learning_rate']}_depth{longest[1]['depth']}_fold{f}"
-        model.write().overwrite().save(path)
-        start = time.time()
-        f1 = staged_f1(spark, model, path, test, sorted({p["rounds"] for _, p in group}))
-        if f1 is None:
-            return [r for idx, params in group for r in fit_one(idx, params, f)]
-        score_seconds = time.time() - start
-        return [(idx, f, fit_seconds, score_seconds, f1[params["rounds"]]) for idx, params in group]
-
-    if family == "boosting" and model_dir:
-        groups: dict[tuple, list] = {}
-        for i, p in enumerate(candidates):
-            groups.setdefault((p["learning_rate"], p["depth"]), []).append((i, p))
-        jobs = [(fit_shared, (group, f)) for group in groups.values() for f in range(folds)]
-    else:
-        jobs = [(fit_one, (i, p, f)) for i, p in enumerate(candidates) for f in range(folds)]
+    fold_data = []
+    for f, train in enumerate(trains):
+        n = train.count()
+        fold_data.append((ml.right_sized(_as_training(train), n).persist(),
+                          ml.right_sized(_as_training(rows.where(F.col("fold") == f)), n).persist(), n))
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = [r for part in pool.map(lambda job: job[0](*job[1]), jobs) for r in part]
+        results = list(pool.map(fit_one, itertools.product(range(len(candidates)), range(folds))))
     for train, test, _ in fold_data:
         train.unpersist()
         test.unpersist()
@@ -173,7 +144,6 @@ def cross_validate(spark: SparkSession, rows: DataFrame, family: str, candidates
 
 def summarise(scores: DataFrame, candidates: list[dict]) -> DataFrame:
     """Mean and population deviation of fold F1 per candidate, rank (ties share) and best flag."""
-    from pyspark.sql import Window
     per = scores.groupBy("candidate").agg(F.avg("f1").alias("mean_f1"), F.stddev_pop("f1").alias("std_f1"),
                                           F.avg("fit_seconds").alias("mean_fit_seconds"))
     order = Window.orderBy(F.round("mean_f1", 12).desc_nulls_last())

@@ -41,8 +41,8 @@ def tune_family(spark: SparkSession, source_dir: str, family: str, grid: dict |
                 parallelism: int | None = None):
     """Grid search of ``family``; returns (summary, refitted best model, per-fold scores, run id).
 
-    Fits run ``parallelism`` at a time, by default as many as the cluster's
-    default parallelism: each fit's input is right-sized to few partitions.
+    MLlib fits run ``parallelism`` at a time, by default as many as the cluster's
+    default parallelism.
     """
     tune_session(spark)
     parallelism = parallelism or spark.sparkContext.defaultParallelism
@@ -50,8 +50,7 @@ def tune_family(spark: SparkSession, source_dir: str, family: str, grid: dict |
     candidates = tn.expand_grid(grid or GRIDS[family])
     rows = _fold_rows(spark, source_dir).persist()
     root = output_path(spark, source_dir, "runs", started, f"grid_{family}")
-    scores = tn.cross_validate(spark, rows, family, candidates, parallelism=parallelism,
-                               model_dir=f"{root}/fold_models")
+    scores = tn.cross_validate(spark, rows, family, candidates, parallelism=parallelism)
     scores = materialize(scores, f"{root}/fold_scores")
     summary = materialize(tn.summarise(scores, candidates), f"{root}/summary")
     best = summary.where("best").first()
