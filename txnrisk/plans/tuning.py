@@ -16,7 +16,7 @@ from txnrisk.operators.evaluation import best_model, confusion_counts, with_metr
 from txnrisk.operators.features import NULL_TOKEN
 from txnrisk.operators.tuning_log import cumulative_importance
 from txnrisk.plans import baselines
-from txnrisk.plans.models import _exists, run_id
+from txnrisk.plans.models import _exists, _model_dir, run_id
 from txnrisk.session import output_path, tune_session
 from txnrisk.sources.files import materialize, write_table
 
@@ -58,7 +58,7 @@ def tune_family(spark: SparkSession, source_dir: str, family: str, grid: dict |
     train, _, _ = baselines._training_data(spark, source_dir)
     model = tn.estimator_for(family, params, train.count()).fit(train)
     model.write().overwrite().save(f"{root}/best_model")
-    latest = output_path(spark, source_dir, "tuned", family)
+    latest = _model_dir(spark, source_dir, "tuned", family)
     model.write().overwrite().save(f"{latest}/best_model")
     write_table(summary.withColumn("run_id", F.lit(started)), f"{latest}/summary")
     rows.unpersist()
@@ -70,11 +70,11 @@ MODEL_CLASSES = {"boosting": GBTClassificationModel, "forest": RandomForestClass
 
 
 def tuned(spark: SparkSession, source_dir: str, family: str):
-    """(summary, refitted best model, run id) of the latest grid search of ``family`` on this input.
+    """(summary, refitted best model, run id) of the latest grid search of ``family`` on these payments files.
 
     Loads the copy the last finished search left; searches only when there is none.
     """
-    latest = output_path(spark, source_dir, "tuned", family)
+    latest = _model_dir(spark, source_dir, "tuned", family)
     if _exists(spark, f"{latest}/best_model") and _exists(spark, f"{latest}/summary", "_SUCCESS"):
         summary = spark.read.parquet(f"{latest}/summary")
         started = summary.select("run_id").first()[0]
@@ -132,6 +132,7 @@ def model_development(spark: SparkSession, source_dir: str) -> DataFrame:
     cum = cumulative_importance(imp)
     root = output_path(spark, source_dir, "runs", started)
     write_table(cum, f"{root}/importances")
+    base.write().overwrite().save(f"{root}/models/{best}")
     manifest = spark.createDataFrame([(started, best, f"{root}/models/{best}"),
                                       (started, f"tuned_{family}", f"{root}/grid_{family}/best_model")],
                                      "run_id string, model string, path string")
