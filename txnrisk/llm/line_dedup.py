@@ -1,7 +1,8 @@
 """Line dedup: passages that were seen before are cut from later documents.
 
-Lines end at line breaks and sentence ends, and long ones are wrapped after twelve words, so a
-passage is found whether or not it was wrapped, and wherever it stands in a paragraph. Every three consecutive lines form a window. Windows that occur
+Lines end at line breaks and sentence ends. Long ones are wrapped behind a word that its own
+characters single out, so the wraps of a passage fall in step wherever it stands in a sentence or
+paragraph. Every three consecutive lines form a window. Windows that occur
 twice or more in the corpus are removed wherever they occur after the first time;
 overlapping windows are merged, so whole passages go at once. The first place is the one in
 the smallest document id.
@@ -15,9 +16,13 @@ from pyspark.sql import functions as F
 from txnrisk.llm.shingles import WORD_PATTERN, as_struct, from_struct
 from txnrisk.session import cut_lineage
 
-# Up to eleven words that end no sentence, with another word behind them on the same line,
-# then the last word with the space behind it. The lines of a text join to the text.
-LINE_PATTERN = r"(?:\S++(?<![.!?])[ \t]++(?=\S)){0,11}+\S++\s*+|\s++"
+# A line of five to twelve words is wrapped behind a word that ends in d, n, t, y, 0, 3 or 7. Words that
+# end in no ASCII letter or digit wrap it if their length is a multiple of three, in any script.
+_GOES_ON = r"(?:\S++(?<=[a-ce-mo-su-xzA-CE-MO-SU-XZ1245689])|(?!(?:\S{3})++[ \t])\S++(?<![0-9A-Za-z.!?]))"
+# Words that end no line, with another word behind them on the same line, then the last word
+# with the space behind it. The lines of a text join to the text.
+LINE_PATTERN = (r"(?:\S++(?<![.!?])[ \t]++(?=\S)){0,4}+"
+                rf"(?:{_GOES_ON}[ \t]++(?=\S)){{0,7}}+\S++\s*+|\s++")
 WINDOW = 3
 MIN_WORDS = 20
 
@@ -41,9 +46,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``runs``: merged first and last lines of later occurrences, counted from 0."""
     windows = cut_lineage(_windows(docs))
     place = F.struct("doc_id", "pos")
-    first = (windows.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").drop("n"))
-    later = windows.join(first, "window").where(place > F.col("first")).select("doc_id", "pos")
+    # Most windows occur once. They are counted out first, so only the others carry their places along.
+    often = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    repeated = cut_lineage(windows.join(often, "window").select("doc_id", "pos", "window"))
+    first = repeated.groupBy("window").agg(F.min(place).alias("first"))
+    later = repeated.join(first, "window").where(place > F.col("first")).select("doc_id", "pos")
     in_text = Window.partitionBy("doc_id").orderBy("pos")
     gap = F.coalesce(F.col("pos") - F.lag("pos").over(in_text) > WINDOW, F.lit(True))
     runs = (later.withColumn("run", F.sum(gap.cast("int")).over(in_text))
