@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnrisk.llm.shingles import WORD_PATTERN, as_struct, from_struct
+from txnrisk.llm.shingles import as_struct, from_struct
 from txnrisk.session import cut_lineage
 
 # A line of five to twelve words is wrapped behind a word that ends in d, n, t, y, 0, 3 or 7. Words that
@@ -24,7 +24,6 @@ _GOES_ON = r"(?:\S++(?<=[a-ce-mo-su-xzA-CE-MO-SU-XZ1245689])|(?!(?:\S{3})++[ \t]
 LINE_PATTERN = (r"(?:\S++(?<![.!?])[ \t]++(?=\S)){0,4}+"
                 rf"(?:{_GOES_ON}[ \t]++(?=\S)){{0,7}}+\S++\s*+|\s++")
 WINDOW = 3
-MIN_WORDS = 20
 
 
 def _lines(text: Column) -> Column:
@@ -58,29 +57,22 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated passages cut from ``text``, and the number
     of lines cut in ``n_lines_removed``.
 
-    Merged passages of fewer than ``min_words`` words stay, so short common phrases do not
-    tear holes into texts. A text that is one large repetition becomes empty. Null texts stay
-    null, and texts of fewer than three lines and rows without an id are unchanged. An id stands for one
-    text; repeated rows are treated alike. All other columns are kept.
+    Short passages such as headers and sign-offs go like long ones. A text that is one large
+    repetition becomes empty. Null texts stay null, and texts of fewer than three lines and
+    rows without an id are unchanged. An id stands for one text; repeated rows are treated
+    alike. All other columns are kept.
     """
     found = repeated_runs(docs.where("doc_id is not null and text is not null")
                           .select("doc_id", F.col("text").cast("string")))
     joined = docs.select(as_struct(docs), "doc_id").join(found, "doc_id", "left")
     cut = joined.withColumn("text", F.col("row")["text"].cast("string"))
     cut = cut.withColumn("lines", F.when(F.col("runs").isNotNull(), _lines(F.col("text"))))
-
-    def words(run: Column) -> Column:
-        passage = F.slice("lines", run["first"] + 1, run["last"] - run["first"] + 1)
-        return F.regexp_count(F.array_join(passage, ""), F.lit(WORD_PATTERN))
-
-    # The long enough runs are bound to a lambda variable, so they are found once a text, not once a line.
-    long_runs = F.array(F.filter("runs", lambda run: words(run) >= min_words))
-    cut = cut.withColumn("kept", F.element_at(F.transform(long_runs, lambda runs: F.filter(
-        "lines", lambda _, i: ~F.exists(runs, lambda run: i.between(run["first"], run["last"])))), 1))
+    cut = cut.withColumn("kept", F.filter("lines", lambda _, i: ~F.exists(
+        "runs", lambda run: i.between(run["first"], run["last"]))))
     return from_struct(cut, docs.columns, text=F.coalesce(F.array_join("kept", ""), F.col("text")),
                        n_lines_removed=F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).cast("long"))
 
