@@ -25,16 +25,22 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 _B, _E = r"(?<![\w.])", r"(?![\w]|\.\d)"
-PATTERN = re.compile("|".join((
-    r"(?P<email>(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)",
-    rf"(?P<ipv4>{_B}\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_E})",
-    rf"(?P<date>{_B}(?:\d{{4}}(?P<s>[-/.])\d\d(?P=s)\d\d|\d\d(?P<t>[-/.])\d\d(?P=t)\d{{4}}){_E})",
-    rf"(?P<card>{_B}\d(?:[ -]?\d){{12,18}}{_E})",
-    r"(?P<phone>(?<![\w.+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
-    rf"|\(\d{{3}}\)[ .-]?\d{{3}}[ .-]\d{{4}}|\d{{3}}[.-]\d{{3}}[.-]\d{{4}}){_E})",
-    rf"(?P<national_id>{_B}\d{{3}}-\d\d-\d{{4}}{_E})",
-    r"(?P<key>(?<![A-Za-z0-9])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{16,}(?![A-Za-z0-9]))",
-)))
+# Numbers in a fixed grouping come before cards, which may be grouped in any way.
+_KINDS = {
+    "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "ipv4": rf"{_B}\d{{1,3}}(?:\.\d{{1,3}}){{3}}{_E}",
+    "date": rf"{_B}(?:\d{{4}}(?P<s>[-/.])\d\d(?P=s)\d\d|\d\d(?P<t>[-/.])\d\d(?P=t)\d{{4}}){_E}",
+    "national_id": rf"{_B}\d{{3}}-\d\d-\d{{4}}{_E}",
+    "phone": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}"
+             rf"|\(\d{{3}}\)[ .-]?\d{{3}}[ .-]\d{{4}}|\d{{3}}[.-]\d{{3}}[.-]\d{{4}}){_E}",
+    "card": rf"{_B}\d(?:[ -]?\d){{12,18}}{_E}",
+    "key": r"(?<![A-Za-z0-9])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{16,}(?![A-Za-z0-9])",
+}
+PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()))
+_SINGLE = {kind: re.compile(pattern) for kind, pattern in _KINDS.items()}
+_SEPARATOR = re.compile(r"[ /-]")
+# Cards as they are usually written. They are found first, so no number beside them takes some of their digits.
+_USUAL_CARD = re.compile(r"(?<![\w.+])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|\d{13,19})(?![\w@]|\.\w)")
 
 
 def permute(values: Sequence[int], radices: Sequence[int], key: bytes, form: str) -> list[int]:
@@ -135,17 +141,43 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
     return _REPLACE[kind](text, key)
 
 
-def replace_values(text: str, key: bytes) -> tuple[str, int]:
-    """The text with every valid value replaced, and how many were."""
-    replaced = 0
+def _readings(text: str, match: re.Match) -> Iterator[tuple[str, str]]:
+    """Kind and text of all values that may start where ``match`` does: the match itself, other
+    kinds, and cards that end before a number behind them, such as an expiry date."""
+    yield match.lastgroup, match[0]
+    for kind, pattern in _SINGLE.items():
+        other = pattern.match(text, match.start())
+        if other and kind != match.lastgroup:
+            yield kind, other[0]
+        if other and kind == "card":
+            for gap in reversed(list(_SEPARATOR.finditer(other[0]))):
+                if sum(map(str.isdigit, other[0][:gap.start()])) >= 13:
+                    yield kind, other[0][:gap.start()]
+
+
+def _replace(text: str, key: bytes, pattern: re.Pattern, readings: Callable) -> Iterator[tuple[str, str | None]]:
+    """The text in pieces: what stands before each valid value, and its pseudonym; None behind the last."""
+    done = at = 0
+    while match := pattern.search(text, at):
+        for kind, value in readings(text, match):
+            if (new := pseudonym(kind, value, key)) is not None:
+                yield text[done:match.start()], new
+                done = at = match.start() + len(value)
+                break
+        else:       # A valid value may start at a later number of the match.
+            gap = _SEPARATOR.search(text, match.start(), match.end())
+            at = gap.end() if gap else match.end()
+    yield text[done:], None
 
-    def new(match: re.Match) -> str:
-        nonlocal replaced
-        found = pseudonym(match.lastgroup, match[0], key)
-        replaced += found is not None
-        return match[0] if found is None else found
 
-    return PATTERN.sub(new, text), replaced
+def replace_values(text: str, key: bytes) -> tuple[str, int]:
+    """The text with every valid value replaced, and how many were."""
+    parts, replaced = [], 0
+    for between, card in _replace(text, key, _USUAL_CARD, lambda _, match: [("card", match[0])]):
+        for before, new in [*_replace(between, key, PATTERN, _readings), ("", card)]:
+            parts += before, new or ""
+            replaced += new is not None
+    return "".join(parts), replaced
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
