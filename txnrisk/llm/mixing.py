@@ -116,7 +116,8 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: ``docs`` once for each pass that the mix makes over them.
 
     ``pass`` numbers the passes. A document at the end of a quota is cut behind the last word
-    taken; documents that the mix does not reach are absent. ``settings`` are those of ``mix_plan``.
+    taken, and an ``n_chars`` column then has the length of the cut text. Documents that the mix
+    does not reach are absent. ``settings`` are those of ``mix_plan``.
     """
     plan = (mix_plan(docs, **settings).where("taken > 0").groupBy(F.col("doc_id").alias("id"), "size")
             .agg(F.max("taken").alias("taken")))
@@ -128,8 +129,11 @@ def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     left = F.least(F.col("taken") - (F.col("pass") - 1) * F.col("size"), F.col("size"))
     pieces = F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0))
     part = F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")
-    return from_struct(passes, docs.columns, text=F.when(left == F.col("size"), F.col("text")).otherwise(part),
-                       **{"pass": F.col("pass")})
+    whole = left == F.col("size")
+    new = {"text": F.when(whole, F.col("text")).otherwise(part), "pass": F.col("pass")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(whole, F.col("row")["n_chars"]).otherwise(F.length(part)).cast(docs.schema["n_chars"].dataType)
+    return from_struct(passes, docs.columns, **new)
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
