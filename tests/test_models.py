@@ -1,13 +1,15 @@
 """Laws of the boosted models, the scoring bundle and the importances they report."""
 
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from helpers import data_dir
 from txnrisk.operators.encoding import NUMERIC_FEATURES
-from txnrisk.operators.features import slot_names
-from txnrisk.plans import features, models
+from txnrisk.operators import models as ml
+from txnrisk.operators.scorer import load_scorer, score
+from txnrisk.plans import models
 from txnrisk.plans.align import aligned_pending
 
 
@@ -26,7 +28,7 @@ def source():
 
 @pytest.fixture(scope="module")
 def holdout_size(spark, source):
-    return features.split_table(spark, source).where(F.col("split") == "test").count()
+    return models.encoded_split(spark, source)[2].count()
 
 
 @pytest.mark.parametrize("query,name", [(models.train_boosted_a, "boost_a"),
@@ -40,13 +42,18 @@ def test_boosted_report(spark, source, holdout_size, query, name):
 
 
 def test_models_differ(spark, source):
-    a, _, _, test_a, _, _ = models.boosted_model(spark, source, "boost_a")
-    b, _, _, test_b, _, _ = models.boosted_model(spark, source, "boost_b")
-    pa = [r[0] for r in a.transform(test_a).select(models.ml.positive_probability("a_probability"))
-          .orderBy("transaction_id").collect()]
-    pb = [r[0] for r in b.transform(test_b).select(models.ml.positive_probability("b_probability"))
-          .orderBy("transaction_id").collect()]
-    assert len(pa) == len(pb) and pa != pb
+    test = models.encoded_split(spark, source)[2]
+    a, b = (models.boosted_model(spark, source, name).model for name in ("boost_a", "boost_b"))
+    scored = b.transform(a.transform(test)).select(ml.positive_probability("a_probability"), ml.positive_probability("b_probability"))
+    assert any(x != y for x, y in scored.collect())
+
+
+def test_every_slot_reaches_the_models(spark, source):
+    encoding, train, _ = models.encoded_split(spark, source)
+    devices = train.select("device_id").distinct().count()
+    assert encoding.slots.where("column_name = 'device_id'").count() == devices
+    for name in ("boost_a", "boost_b"):
+        assert models.boosted_model(spark, source, name).model.numFeatures == encoding.width == encoding.slots.count()
 
 
 def test_early_stopping(spark, source):
@@ -56,7 +63,7 @@ def test_early_stopping(spark, source):
     best = losses.index(min(losses)) + 1
     assert [r["kept"] for r in rounds] == [i <= best for i in range(1, len(rounds) + 1)]
     assert len(rounds) == 100 or len(rounds) - best == 10
-    model = models.boosted_model(spark, source, "boost_a")[0]
+    model = models.boosted_model(spark, source, "boost_a").model
     assert model.getNumTrees == best
 
 
@@ -68,18 +75,16 @@ def test_tree_importance(spark, source):
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
     top3 = [r["feature"] for r in sorted(rows, key=lambda r: -r["importance"])[:3]]
     assert "num__amount" in top3
-    fitted = models.boosted_model(spark, source, "boost_a")[2]
-    assert sorted(names) == sorted(slot_names(fitted))
-    assert slot_names(fitted)[:5] == [f"num__{c}" for c in NUMERIC_FEATURES]
+    slots = [r["name"] for r in models.encoded_split(spark, source)[0].slots.orderBy("slot").collect()]
+    assert sorted(names) == sorted(slots) and slots[:5] == [f"num__{c}" for c in NUMERIC_FEATURES]
 
 
 def test_split_counts_match_internal_nodes(spark, source):
     rows = models.split_count_importance(spark, source).collect()
-    model = models.boosted_model(spark, source, "boost_b")[0]
+    model = models.boosted_model(spark, source, "boost_b").model
     internal = sum((t.numNodes - 1) // 2 for t in model.trees)
     assert sum(r["splits"] for r in rows) == internal
-    fitted = models.boosted_model(spark, source, "boost_b")[2]
-    assert sorted(r["feature"] for r in rows) == sorted(slot_names(fitted))
+    assert len(rows) == models.encoded_split(spark, source)[0].width
 
 
 def test_ensemble_report(spark, source, holdout_size):
@@ -101,8 +106,8 @@ def test_scoring_with_reloaded_bundle(spark, source):
     assert all(r["predicted_fraud"] == int(r["fraud_probability"] >= 0.5) for r in rows)
     risky = [r["amount"] is not None and (r["amount"] < 12 or r["amount"] > 300) for r in rows]
     assert brute_auc(risky, [r["fraud_probability"] for r in rows]) >= 0.7
-    reloaded = PipelineModel.load(models._model_dir(spark, source, "bundle"))
-    again = models.score_with(reloaded, pending).select("transaction_id", "fraud_probability").collect()
+    reloaded = load_scorer(spark, models.bundle_path(spark, source))
+    again = score(reloaded, pending).select("transaction_id", "fraud_probability").collect()
     assert sorted((r[0], r[1]) for r in again) == sorted((r[0], r["fraud_probability"]) for r in rows)
 
 
@@ -110,3 +115,24 @@ def test_score_model_rule(spark, source):
     rows = models.score_model(spark, source).collect()
     assert rows and all(0.0 <= r["probability"] <= 1.0 for r in rows)
     assert all(r["prediction"] == int(r["probability"] > 0.5) for r in rows)
+
+
+def test_first_trees_equal_a_shorter_fit(spark, tmp_path):
+    rows = spark.range(600).select(
+        (F.col("id") % 7 < 2).cast("double").alias("label"),
+        array_to_vector(F.array(*[(F.col("id") % k).cast("double") for k in (5, 7, 11)])).alias("features")).coalesce(1).persist()
+    params = dict(maxDepth=2, stepSize=0.1, subsamplingRate=0.8, seed=5)
+    ml.gbt(maxIter=12, **params).fit(rows).write().save(f"{tmp_path}/full")
+    ml.save_first_trees(spark, f"{tmp_path}/full", 5, f"{tmp_path}/cut")
+    cut, short = GBTClassificationModel.load(f"{tmp_path}/cut"), ml.gbt(maxIter=5, **params).fit(rows)
+    assert cut.getNumTrees == 5 and cut.getMaxIter() == 5
+
+    def probabilities(model):
+        return [r[0] for r in model.transform(rows).select(ml.positive_probability()).collect()]
+    assert probabilities(cut) == probabilities(short)
+
+
+def test_fitted_rows_are_bounded(spark):
+    rows = spark.range(5000).withColumnRenamed("id", "transaction_id")
+    assert ml.bounded(rows, 5000).count() == 5000
+    assert 800 < ml.bounded(rows, 1000).count() < 1200

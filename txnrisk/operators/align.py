@@ -68,11 +68,11 @@ def _event_time(raw: Column, as_of: dt.datetime | str | None) -> Column:
     return F.coalesce(raw, as_of_literal(as_of))
 
 
-def shop_rows(payments: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
-    """Model-named columns of shop payments plus a non-NULL ``event_time``."""
+def shop_rows(payments: DataFrame, as_of: dt.datetime | str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Model-named columns of shop payments plus a non-NULL ``event_time`` and ``extra`` columns."""
     is_fraud = F.col("is_fraud") if "is_fraud" in payments.columns else F.lit(None).cast("boolean")
     return payments.select(
-        "transaction_id", "customer_id", "product_id", "payment_method", "device_id",
+        *extra, "transaction_id", "customer_id", "product_id", "payment_method", "device_id",
         nan_to_null(F.col("amount")).alias("amount"),
         is_fraud.alias("is_fraud"),
         _event_time(parse_event_time(F.col("timestamp")), as_of).alias("event_time"))

@@ -1,115 +1,96 @@
-"""The model feature vector as an MLlib pipeline of built-in stages.
-
-Slots: the five scaled numerics (a missing value becomes 0, the mean), then
-one indicator per sorted payment-method value, then one per sorted device
-value. A NULL category is a value of its own, sorted last; a value unseen in
-fitting sets no indicator. Only built-in stages are used (``SQLTransformer``,
-``StringIndexer``, ``OneHotEncoder``, ``VectorAssembler``), so a saved
-pipeline loads with ``PipelineModel.load`` and no custom classes.
+"""The model's feature vector, with its vocabulary kept as a distributed table.
+
+Slots: the scaled numerics (a missing value becomes 0, the mean), then one indicator per sorted
+value of each categorical column. A NULL category is a value of its own, sorted last; a value unseen
+in fitting sets no indicator. Slot numbers are joined to the rows from the table of slots, so however many devices
+there are, only the number of slots reaches the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler,
-                                VectorSlicer)
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from txnrisk.operators.encoding import CATEGORICAL_FEATURES, NUMERIC_FEATURES, fit_scaling
+from txnrisk.operators.encoding import (CATEGORICAL_FEATURES, NUMERIC_FEATURES, fit_scaling, scaled,
+                                        sorted_vocabulary)
+from txnrisk.session import cut_lineage, new_table_path
 
-# Stand-in for NULL categories; U+FFFF sorts after every other text value.
-NULL_TOKEN = "\uffff"
 
+class Encoding(NamedTuple):
+    """Fitted preprocessing: ``slots`` has slot, column_name, value and name of every feature."""
 
-def _sql_number(x: float) -> str:
-    return repr(float(x))
+    stats: dict[str, tuple[float | None, float | None]]
+    categorical: list[str]
+    slots: DataFrame
+    width: int
 
 
-def scaling_statement(stats: dict[str, tuple[float, float]], categorical: Sequence[str]) -> str:
-    parts = []
-    for c, (mean, std) in stats.items():
-        mean = 0.0 if mean is None else mean
-        expr = f"(CAST({c} AS DOUBLE) - {_sql_number(mean)})"
-        if std:
-            expr = f"{expr} / {_sql_number(std)}"
-        parts.append(f"coalesce({expr}, 0.0) AS {c}__scaled")
+def fit_encoding(train: DataFrame, path: str, numerics: Sequence[str] = NUMERIC_FEATURES,
+                 categorical: Sequence[str] = CATEGORICAL_FEATURES) -> Encoding:
+    """Fit scaling and vocabularies on ``train`` only and save them to the new folder ``path``."""
+    spark = train.sparkSession
+    stats = fit_scaling(train, numerics)
+    text = F.lit(None).cast("string")
+    parts = [spark.createDataFrame([(i, c) for i, c in enumerate(numerics)], "slot int, column_name string").select(
+        "slot", "column_name", text.alias("value"), F.concat(F.lit("num__"), "column_name").alias("name"))]
+    offset = len(stats)
     for c in categorical:
-        parts.append(f"coalesce({c}, '{NULL_TOKEN}') AS {c}__token")
-    return "SELECT *, " + ", ".join(parts) + " FROM __THIS__"
-
-
-def feature_pipeline(stats: dict[str, tuple[float, float]],
-                     categorical: Sequence[str] = CATEGORICAL_FEATURES) -> Pipeline:
-    """Unfitted pipeline producing ``features`` from aligned rows, given scaling statistics."""
-    stages = [SQLTransformer(statement=scaling_statement(stats, categorical))]
-    if categorical:
-        stages.append(StringIndexer(inputCols=[f"{c}__token" for c in categorical],
-                                    outputCols=[f"{c}__index" for c in categorical],
-                                    stringOrderType="alphabetAsc", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCols=[f"{c}__index" for c in categorical],
-                                    outputCols=[f"{c}__vector" for c in categorical], dropLast=True))
-    stages.append(VectorAssembler(
-        inputCols=[f"{c}__scaled" for c in stats] + [f"{c}__vector" for c in categorical],
-        outputCol="features"))
-    return Pipeline(stages=stages)
-
-
-def fit_features(train: DataFrame, numerics: Sequence[str] = NUMERIC_FEATURES,
-                 categorical: Sequence[str] = CATEGORICAL_FEATURES) -> PipelineModel:
-    """Fit scaling and vocabularies on ``train`` only."""
-    return feature_pipeline(fit_scaling(train, numerics), categorical).fit(train)
-
-
-def slot_names(model: PipelineModel, numerics: Sequence[str] = NUMERIC_FEATURES,
-               categorical: Sequence[str] = CATEGORICAL_FEATURES) -> list[str]:
-    """Names of the fitted slots: num__<col>, then cat__<col>_<value> (empty for NULL)."""
-    names = [f"num__{c}" for c in numerics]
-    indexers = [s for s in model.stages if hasattr(s, "labelsArray")]
-    if indexers:
-        for c, labels in zip(categorical, indexers[0].labelsArray):
-            names += [f"cat__{c}_{'' if v == NULL_TOKEN else v}" for v in labels]
-    return names
-
-
-def splittable_slots(rows: DataFrame, model: PipelineModel, min_rows: int,
-                     numerics: Sequence[str] = NUMERIC_FEATURES,
-                     categorical: Sequence[str] = CATEGORICAL_FEATURES) -> list[int]:
-    """Slots a tree that keeps ``min_rows`` rows per child can split on, in slot order.
-
-    Every numeric slot is kept. An indicator slot is kept when at least
-    ``min_rows`` of ``rows`` set it and at least ``min_rows`` leave it unset;
-    any other indicator can never separate two children of that size, so a
-    tree fitted without it is the same tree. The per-value counts come from
-    one distributed aggregate, and only kept values reach the driver (at most
-    ``len(rows) / min_rows`` of them).
+        known = cut_lineage(sorted_vocabulary(train, c, null_last=True))
+        parts.append(known.select((F.col("code") + offset).cast("int").alias("slot"), F.lit(c).alias("column_name"), "value",
+                                  F.concat(F.lit(f"cat__{c}_"), F.coalesce("value", F.lit(""))).alias("name")))
+        offset += known.count()
+    slots = reduce(DataFrame.unionByName, parts)
+    return save_encoding(Encoding(stats, list(categorical), slots, offset), path)
+
+
+def save_encoding(encoding: Encoding, path: str) -> Encoding:
+    """Save to the new folder ``path`` and load from there."""
+    spark = encoding.slots.sparkSession
+    encoding.slots.write.parquet(f"{path}/slots")
+    columns = [(i, c, *encoding.stats.get(c, (None, None)), c in encoding.stats)
+               for i, c in enumerate([*encoding.stats, *encoding.categorical])]
+    spark.createDataFrame(columns, "place int, column_name string, mean double, std double, numeric boolean").coalesce(
+        1).write.parquet(f"{path}/columns")
+    return load_encoding(spark, path)
+
+
+def load_encoding(spark: SparkSession, path: str) -> Encoding:
+    columns = spark.read.parquet(f"{path}/columns").orderBy("place").collect()
+    slots = spark.read.parquet(f"{path}/slots")
+    return Encoding({r.column_name: (r.mean, r.std) for r in columns if r.numeric},
+                    [r.column_name for r in columns if not r.numeric], slots, slots.count())
+
+
+def encode(rows: DataFrame, encoding: Encoding, path: str | None = None) -> DataFrame:
+    """``rows`` with the vector ``features``, written once to ``path`` or a new folder.
+
+    The vector is built as the struct that Parquet stores for it and read back as a vector.
     """
-    indexers = [s for s in model.stages if hasattr(s, "labelsArray")]
-    if not categorical or not indexers:
-        return list(range(len(numerics)))
-    sizes = [len(labels) for labels in indexers[0].labelsArray]
-    total = rows.count()
-    cells = F.array(*[F.struct(F.lit(i).alias("col"), F.col(f"{c}__index").cast("int").alias("value"))
-                      for i, c in enumerate(categorical)])
-    counts = (rows.select(F.inline(cells)).groupBy("col", "value").count()
-              .where((F.col("count") >= min_rows) & (F.lit(total) - F.col("count") >= min_rows)))
-    offsets = [len(numerics)]
-    for size in sizes:
-        offsets.append(offsets[-1] + size)
-    kept = [offsets[r["col"]] + r["value"] for r in counts.collect() if r["value"] < sizes[r["col"]]]
-    return list(range(len(numerics))) + sorted(kept)
-
-
-def slot_slicer(slots: Sequence[int], output_col: str) -> VectorSlicer:
-    """Built-in stage that narrows ``features`` to the given slots."""
-    return VectorSlicer(inputCol="features", outputCol=output_col, indices=list(slots))
-
-
-def spread(values: Sequence[float], slots: Sequence[int], width: int) -> list[float]:
-    """Values of the kept slots placed back on the full slot list, 0 elsewhere."""
-    out = [0.0] * width
-    for slot, v in zip(slots, values):
-        out[slot] = float(v)
-    return out
+    out = rows.drop("features")
+    names = out.columns
+    for i, c in enumerate(encoding.categorical):
+        known = encoding.slots.where(F.col("column_name") == c).select(
+            F.col("value").alias("_value"), F.col("slot").alias(f"_slot{i}"))
+        out = out.join(known, out[c].eqNullSafe(known["_value"]), "left").drop("_value")
+    numbers = [F.coalesce(scaled(c, *stats), F.lit(0.0)) for c, stats in encoding.stats.items()]
+    found = F.array_compact(F.array(*[F.col(f"_slot{i}") for i in range(len(encoding.categorical))]).cast("array<int>"))
+    vector = F.struct(
+        F.lit(0).cast("byte").alias("type"), F.lit(encoding.width).alias("size"),
+        F.concat(F.array(*[F.lit(i) for i in range(len(numbers))]), found).alias("indices"),
+        F.concat(F.array(*numbers), F.transform(found, lambda _: F.lit(1.0))).alias("values"))
+    path = path or new_table_path(out.sparkSession)
+    out.select(*names, vector.alias("features")).write.parquet(path)
+    return read_encoded(out.sparkSession, path)
+
+
+def read_encoded(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by ``encode``."""
+    fields = [T.StructField(f.name, VectorUDT()) if f.name == "features" else f
+              for f in spark.read.parquet(path).schema.fields]
+    return spark.read.schema(T.StructType(fields)).parquet(path)

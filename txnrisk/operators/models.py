@@ -6,25 +6,26 @@ per-round losses (one number per round) reach the driver.
 
 from __future__ import annotations
 
-import math
+import json
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnrisk.functions.hashing import uniform
 from txnrisk.operators import evaluation as ev
 
-# Boosted model a: depth-wise trees with row and feature sampling. A child must
-# carry a hessian weight of at least 1; with the logistic hessian p (1 - p) at
-# most 1/4 per row, no child can hold fewer than 4 rows.
-BOOST_A = dict(maxIter=100, maxDepth=6, stepSize=0.1, subsamplingRate=0.8,
-               featureSubsetStrategy="0.8", minInstancesPerNode=4, seed=42)
+# Boosted model a: depth-wise trees with row and feature sampling.
+BOOST_A = dict(maxIter=100, maxDepth=6, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.8",
+               maxMemoryInMB=1024, seed=42)
 # Boosted model b: leaf-size regularised, finer bins, no row sampling, its own seed.
 BOOST_B = dict(maxIter=100, maxDepth=6, stepSize=0.1, minInstancesPerNode=20, maxBins=255,
-               subsamplingRate=1.0, featureSubsetStrategy="all", seed=4242)
+               subsamplingRate=1.0, featureSubsetStrategy="all", maxMemoryInMB=1024, seed=4242)
 # Baselines.
 GRADIENT_BOOSTING = dict(maxIter=100, maxDepth=3, stepSize=0.1, seed=42)
 # Deep trees split many nodes per level: a larger aggregation budget per pass
@@ -34,20 +35,24 @@ FOREST = dict(numTrees=100, featureSubsetStrategy="sqrt", maxDepth=30, impurity=
               bootstrap=True, seed=42, maxMemoryInMB=1024, cacheNodeIds=True)
 
 
-# Rows per partition of data handed to an iterative learner.
-ROWS_PER_PARTITION = 1_000_000
+# Labelled rows that a model is fitted on at most. MLlib's tree learners keep a number for every row and feature, and
+# devices, each a feature, grow with the rows.
+MAX_FIT_ROWS = 20_000
 
 
-def right_sized(df: DataFrame, rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` in about ``rows / rows_per_partition`` partitions, never more than it has.
+def bounded(rows: DataFrame, most: int = MAX_FIT_ROWS) -> DataFrame:
+    """``rows`` if there are at most ``most``, else about that many by a hash of their id."""
+    n = rows.count()
+    if n <= most:
+        return rows
+    logging.getLogger("txnrisk").info("a model is fitted on about %d of %d labelled rows", most, n)
+    return rows.where(uniform("fitted rows", F.col("transaction_id").cast("string")) < most / n)
 
-    MLlib's tree learners run several jobs per round over the cached input, so
-    a small input spread over many small partitions pays task overhead on
-    every pass; large inputs keep one partition per ``rows_per_partition``.
-    Reducing uses a shuffle, so the stages that build ``df`` stay parallel.
-    """
-    want = max(1, math.ceil(rows / rows_per_partition))
-    return df.repartition(want) if want < df.rdd.getNumPartitions() else df
+
+def learner_input(rows: DataFrame) -> DataFrame:
+    """Label and features in one partition for each core, cached: tree learners read them several times a round."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select("label", "features").repartition(cores).persist()
 
 
 def with_label(df: DataFrame, label: str = "is_fraud") -> DataFrame:
@@ -95,16 +100,33 @@ def patience_cut(losses: Sequence[float], patience: int = 10) -> tuple[int, int]
     return best, len(losses)
 
 
-def fit_early_stopped(train: DataFrame, valid: DataFrame, prefix: str, params: dict,
-                      patience: int = 10, features_col: str = "features"
-                      ) -> tuple[GBTClassificationModel, list[float], int, int]:
-    """Fit up to maxIter rounds, pick the best round by validation log-loss with patience,
-    and refit with exactly that many rounds (same seed and data)."""
-    full = gbt(prefix, features_col, **params).fit(train)
+def save_first_trees(spark: SparkSession, full: str, rounds: int, path: str) -> None:
+    """Save the boosted model at ``full`` with its first ``rounds`` trees only: the model after that many rounds.
+
+    A saved model has one row for each tree node and one for each tree, and names its number of trees.
+    """
+    trees = spark.read.parquet(f"{full}/treesMetadata")
+    trees.where(F.col(trees.columns[0]) < rounds).write.parquet(f"{path}/treesMetadata")
+    spark.read.parquet(f"{full}/data").where(F.col("treeID") < rounds).write.parquet(f"{path}/data")
+    about = json.loads(spark.read.text(f"{full}/metadata").first()[0])
+    about["numTrees"] = about["paramMap"]["maxIter"] = rounds
+    spark.createDataFrame([(json.dumps(about),)], "value string").coalesce(1).write.text(f"{path}/metadata")
+
+
+def fit_early_stopped(train: DataFrame, valid: DataFrame, prefix: str, params: dict, path: str,
+                      patience: int = 10) -> tuple[GBTClassificationModel, list[float], int]:
+    """Fit up to maxIter rounds once, and keep the trees up to the best round by validation log-loss.
+
+    Returns the model, saved in the new folder ``path``, the loss of each evaluated round and the best round.
+    """
+    data = learner_input(train)
+    full = gbt(prefix, **params).fit(data)
+    data.unpersist()
     losses = log_loss_by_round(full, valid)
     best, last = patience_cut(losses, patience)
-    model = full if best == len(losses) else gbt(prefix, features_col, **{**params, "maxIter": best}).fit(train)
-    return model, losses[:last], best, last
+    full.write().save(f"{path}/full")
+    save_first_trees(train.sparkSession, f"{path}/full", best, f"{path}/kept")
+    return GBTClassificationModel.load(f"{path}/kept"), losses[:last], best
 
 
 def holdout_quality(scored: DataFrame, prob_col: str, name: str, threshold: float = 0.5) -> DataFrame:
@@ -116,6 +138,8 @@ def holdout_quality(scored: DataFrame, prob_col: str, name: str, threshold: floa
     return counts.join(auc, "model")
 
 
-def importance_table(spark, names: Sequence[str], values: Sequence[float], col: str) -> DataFrame:
-    """(feature, value) rows for named slots; a bounded, model-sized table."""
-    return spark.createDataFrame([(n, float(v)) for n, v in zip(names, values)], f"feature string, {col} double")
+def importance_table(slots: DataFrame, values: Vector, col: str) -> DataFrame:
+    """(feature, value) for every slot; only values of slots that a model uses leave the driver."""
+    used = [(i, float(x)) for i, x in enumerate(values.toArray()) if x]
+    table = slots.sparkSession.createDataFrame(used, f"slot int, {col} double")
+    return slots.join(table, "slot", "left").select(F.col("name").alias("feature"), F.coalesce(col, F.lit(0.0)).alias(col))

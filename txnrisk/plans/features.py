@@ -13,7 +13,7 @@ from txnrisk.operators import encoding as enc
 from txnrisk.operators import sampling
 from txnrisk.plans.align import align_transactions, aligned_pending
 from txnrisk.session import output_path
-from txnrisk.sources.files import materialize, write_table
+from txnrisk.sources.files import store
 from txnrisk.sources.tables import read_payments
 
 # Reference SQL (DuckDB) over view payments.
@@ -52,7 +52,7 @@ def _scaling_stats(spark: SparkSession, source_dir: str) -> dict:
     stats = enc.fit_scaling(align_transactions(spark, source_dir))
     rows = [(c, m, s) for c, (m, s) in stats.items()]
     table = spark.createDataFrame(rows, "column_name string, mean double, std double")
-    write_table(table, output_path(spark, source_dir, "preprocessing", "scaling"))
+    store(table.coalesce(1), output_path(spark, source_dir, "preprocessing", "scaling"))
     return stats
 
 
@@ -68,7 +68,7 @@ def vocabularies(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     out = {}
     for c in enc.CATEGORICAL_FEATURES:
         path = output_path(spark, source_dir, "preprocessing", f"vocabulary_{c}")
-        out[c] = materialize(enc.sorted_vocabulary(payments, c, null_last=True), path)
+        out[c] = store(enc.sorted_vocabulary(payments, c, null_last=True), path)
     return out
 
 
@@ -110,10 +110,10 @@ def labelled_aligned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def split_table(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
-    """Aligned labelled payments with a stratified 80/20 ``split``, stored partitioned by split."""
+    """Aligned labelled payments with a stratified 80/20 ``split``, stored in a new folder, partitioned by split."""
     rows = sampling.stratified_split(labelled_aligned(spark, source_dir), seed=seed)
     path = output_path(spark, source_dir, "splits", f"stratified_seed{seed}")
-    return materialize(rows, path, partition_by=["split"])
+    return store(rows, path, partition_by=["split"])
 
 
 def stratified_split(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,35 +1,35 @@
 """Model jobs: train the two boosted models, evaluate them, save and load the bundle, score.
 
-Training rows are the stratified split of aligned labelled payments; scaling
-and vocabularies are fitted on training rows only. Each boosted model reads
-only the slots its leaf-size rule lets it split on (see ``splittable_slots``);
-its slot list is saved beside it, and importances are reported over all slots.
-Fitted models are saved below the work folder and reused by later jobs as long as
-the payments files and the settings are unchanged.
+Training rows are the stratified split of aligned labelled payments; scaling and vocabularies are
+fitted on training rows only, and every slot reaches both models. Models are fitted on at most
+``MAX_FIT_ROWS`` labelled rows. What is fitted is saved and registered below the work folder, and reused by later
+jobs as long as the payments files and the settings are unchanged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 import os
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.operators import models as ml
-from txnrisk.operators.features import (fit_features, slot_names, slot_slicer, splittable_slots,
-                                        spread)
-from txnrisk.operators.scores import flag
+from txnrisk.operators.features import Encoding, encode, fit_encoding, load_encoding, read_encoded
+from txnrisk.operators.scorer import Scorer, load_scorer, save_scorer, score, score_encoded
 from txnrisk.plans.align import aligned_pending
 from txnrisk.plans.features import split_table
 from txnrisk.session import output_path, tune_session
-from txnrisk.sources.files import materialize, write_table
+from txnrisk.sources import registry
+from txnrisk.sources.files import store
 
 ENSEMBLE_MODELS = {"boost_a": ("a_", ml.BOOST_A), "boost_b": ("b_", ml.BOOST_B)}
+log = logging.getLogger("txnrisk")
 
 
 def run_id(now: dt.datetime | None = None) -> str:
@@ -50,73 +50,60 @@ def _model_dir(spark: SparkSession, source_dir: str, *parts: str) -> str:
     return output_path(spark, source_dir, "models", version, *parts)
 
 
-def _exists(spark: SparkSession, path: str, marker: str = "metadata") -> bool:
-    """Whether a saved model (``metadata``) or a written table (``_SUCCESS``) is at ``path``."""
-    try:
-        spark.read.text(os.path.join(path, marker))
-    except AnalysisException:
-        return False
-    return True
+def saved(spark: SparkSession, source_dir: str, name: str, make: Callable[[str], object]) -> str:
+    """Folder of what is saved as ``name`` for the present payments; ``make(path)`` saves it if nothing is."""
+    root = _model_dir(spark, source_dir)
+    found = registry.newest(spark, root, name)
+    if found is not None:
+        return found.path
+    path = registry.new_path(root, name)
+    make(path)
+    registry.register(spark, root, name, path)
+    return path
 
 
-def prepared_split(spark: SparkSession, source_dir: str):
-    """(feature model, train rows with features and label, test rows likewise), both persisted."""
-    split = split_table(spark, source_dir)
-    train_rows = split.where(F.col("split") == "train")
-    test_rows = split.where(F.col("split") == "test")
-    path = _model_dir(spark, source_dir, "features")
-    if _exists(spark, path):
-        features = PipelineModel.load(path)
-    else:
-        features = fit_features(train_rows)
-        features.write().overwrite().save(path)
-    train = ml.with_label(features.transform(train_rows)).persist()
-    n = train.count()
-    train = ml.right_sized(train, n).persist()
-    test = ml.right_sized(ml.with_label(features.transform(test_rows)), n).persist()
-    return features, train, test
+def encoded_split(spark: SparkSession, source_dir: str) -> tuple[Encoding, DataFrame, DataFrame]:
+    """The preprocessing, and the rows to fit on and the hold-out with features and label."""
+    def make(path: str) -> None:
+        split = ml.with_label(split_table(spark, source_dir))
+        train = ml.bounded(split.where(F.col("split") == "train"))
+        encoding = fit_encoding(train, f"{path}/encoding")
+        encode(train, encoding, f"{path}/train")
+        encode(split.where(F.col("split") == "test"), encoding, f"{path}/test")
 
+    path = saved(spark, source_dir, "encoded_split", make)
+    return load_encoding(spark, f"{path}/encoding"), read_encoded(spark, f"{path}/train"), read_encoded(spark, f"{path}/test")
 
-def _rounds_table(spark, losses, best) -> DataFrame:
-    rows = [(i, float(v), i <= best) for i, v in enumerate(losses, start=1)]
-    return spark.createDataFrame(rows, "round int, log_loss double, kept boolean")
 
+class Boosted(NamedTuple):
+    """An early-stopped boosted model: where it is saved, and its validation loss by round."""
 
-def boosted_model(spark: SparkSession, source_dir: str, name: str):
-    """Fit (or load) one early-stopped boosted model.
+    model: GBTClassificationModel
+    path: str
+    rounds: DataFrame
 
-    Returns (model, rounds table, feature model, test rows, slicer, kept slots);
-    the test rows already carry the model's narrowed feature column.
-    """
+
+def boosted_model(spark: SparkSession, source_dir: str, name: str) -> Boosted:
+    """Fit, or load, one of the two boosted models."""
     tune_session(spark)
     prefix, params = ENSEMBLE_MODELS[name]
-    features, train, test = prepared_split(spark, source_dir)
-    path = _model_dir(spark, source_dir, name)
-    rounds_path = _model_dir(spark, source_dir, f"{name}_rounds")
-    slots_path = _model_dir(spark, source_dir, f"{name}_slots")
-    if _exists(spark, path) and _exists(spark, slots_path, "_SUCCESS"):
-        slots = [r["slot"] for r in spark.read.parquet(slots_path).orderBy("slot").collect()]
-        slicer = slot_slicer(slots, f"{prefix}features")
-        model = GBTClassificationModel.load(path)
-        rounds = spark.read.parquet(rounds_path)
-    else:
-        slots = splittable_slots(train, features, params.get("minInstancesPerNode", 1))
-        slicer = slot_slicer(slots, f"{prefix}features")
-        model, losses, best, _ = ml.fit_early_stopped(slicer.transform(train), slicer.transform(test),
-                                                      prefix, params, features_col=f"{prefix}features")
-        model.write().overwrite().save(path)
-        rounds = materialize(_rounds_table(spark, losses, best), rounds_path)
-        write_table(spark.createDataFrame([(s,) for s in slots], "slot int"), slots_path)
-    return model, rounds, features, slicer.transform(test), slicer, slots
+
+    def make(path: str) -> None:
+        _, train, test = encoded_split(spark, source_dir)
+        _, losses, best = ml.fit_early_stopped(train, test, prefix, params, path)
+        rows = [(i, float(loss), i <= best) for i, loss in enumerate(losses, start=1)]
+        spark.createDataFrame(rows, "round int, log_loss double, kept boolean").coalesce(1).write.parquet(f"{path}/rounds")
+
+    path = saved(spark, source_dir, name, make)
+    return Boosted(GBTClassificationModel.load(f"{path}/kept"), f"{path}/kept", spark.read.parquet(f"{path}/rounds"))
 
 
 def _boost_report(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    model, _, _, test, _, _ = boosted_model(spark, source_dir, name)
-    prefix = ENSEMBLE_MODELS[name][0]
-    scored = model.transform(test).withColumn("_p", ml.positive_probability(f"{prefix}probability"))
-    quality = ml.holdout_quality(scored, "_p", name)
-    return quality.select("model", F.lit(model.getNumTrees).cast("int").alias("trees"),
-                          "tp", "fp", "fn", "tn", "auc")
+    model = boosted_model(spark, source_dir, name).model
+    scored = model.transform(encoded_split(spark, source_dir)[2]).withColumn(
+        "_p", ml.positive_probability(model.getProbabilityCol()))
+    return ml.holdout_quality(scored, "_p", name).select(
+        "model", F.lit(model.getNumTrees).cast("int").alias("trees"), "tp", "fp", "fn", "tn", "auc")
 
 
 def train_boosted_a(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,35 +116,26 @@ def train_boosted_b(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def early_stopping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validation log-loss per evaluated round of boost_a, with the kept rounds marked."""
-    return boosted_model(spark, source_dir, "boost_a")[1]
+    return boosted_model(spark, source_dir, "boost_a").rounds
+
 
+def bundle_path(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the scoring bundle: preprocessing and both boosted models. A new bundle has a new folder."""
+    def make(path: str) -> None:
+        models = [boosted_model(spark, source_dir, name).model for name in ENSEMBLE_MODELS]
+        save_scorer(spark, encoded_split(spark, source_dir)[0], models, path)
 
-def bundle(spark: SparkSession, source_dir: str) -> PipelineModel:
-    """The saved scoring bundle: feature stages and both boosted models in one pipeline."""
-    path = _model_dir(spark, source_dir, "bundle")
-    if _exists(spark, path):
-        return PipelineModel.load(path)
-    model_a, _, features, _, slicer_a, _ = boosted_model(spark, source_dir, "boost_a")
-    model_b, _, _, _, slicer_b, _ = boosted_model(spark, source_dir, "boost_b")
-    packed = PipelineModel(stages=[*features.stages, slicer_a, model_a, slicer_b, model_b])
-    packed.write().overwrite().save(path)
-    return PipelineModel.load(path)
+    return saved(spark, source_dir, "bundle", make)
 
 
-def score_with(bundle_model: PipelineModel, rows: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Mean of both models' fraud probabilities and the flag at the threshold."""
-    scored = bundle_model.transform(rows)
-    p = (ml.positive_probability("a_probability") + ml.positive_probability("b_probability")) / 2.0
-    return (scored.withColumn("fraud_probability", p)
-            .withColumn("predicted_fraud", flag(F.col("fraud_probability"), threshold)))
+def bundle(spark: SparkSession, source_dir: str) -> Scorer:
+    return load_scorer(spark, bundle_path(spark, source_dir))
 
 
 def train_ensemble(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hold-out quality of boost_a, boost_b and their average; metrics recorded under a run id."""
     started = run_id()
-    packed = bundle(spark, source_dir)
-    test = ml.with_label(split_table(spark, source_dir).where(F.col("split") == "test"))
-    scored = score_with(packed, test)
+    scored = score_encoded(bundle(spark, source_dir), encoded_split(spark, source_dir)[2])
     parts = []
     for name, col in [("boost_a", ml.positive_probability("a_probability")),
                       ("boost_b", ml.positive_probability("b_probability")),
@@ -173,31 +151,28 @@ def train_ensemble(spark: SparkSession, source_dir: str) -> DataFrame:
         "model", (tp + fp + fn + F.col("tn")).alias("rows"), (tp + fn).alias("frauds"), "auc",
         ratio(tp, tp + fp).alias("precision"), ratio(tp, tp + fn).alias("recall"),
         ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
-    path = output_path(spark, source_dir, "runs", started, "ensemble_metrics")
-    return materialize(report, path)
+    return store(report, output_path(spark, source_dir, "runs", started, "ensemble_metrics"))
 
 
-def score_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score aligned pending payments with the saved bundle, write them and log a summary."""
-    packed = bundle(spark, source_dir)
-    pending = aligned_pending(spark, source_dir)
-    scored = score_with(packed, pending).select(
-        "transaction_id", "customer_id", "amount", "fraud_probability",
-        F.col("predicted_fraud").cast("int").alias("predicted_fraud"))
-    written = materialize(scored, output_path(spark, source_dir, "scored", "pending_payments"))
-    summary = written.agg(F.count(F.lit(1)).alias("total"),
-                          F.count_if(F.col("predicted_fraud") == 1).alias("flagged")).first()
-    import logging
-    logging.getLogger("txnrisk").info(
-        "score_transactions: %d rows, %d flagged (%.3f%%)", summary["total"], summary["flagged"],
-        100.0 * summary["flagged"] / summary["total"] if summary["total"] else float("nan"))
+def scored_pending(spark: SparkSession, source_dir: str, scorer: Scorer) -> DataFrame:
+    """Score aligned pending payments, write them and log a summary."""
+    scored = score(scorer, aligned_pending(spark, source_dir)).select(
+        "transaction_id", "customer_id", "amount", "fraud_probability", "predicted_fraud")
+    written = store(scored, output_path(spark, source_dir, "scored", "pending_payments"))
+    total, flagged = written.agg(F.count(F.lit(1)), F.count_if(F.col("predicted_fraud") == 1)).first()
+    log.info("%d rows scored, %d flagged (%.3f%%)", total, flagged, 100.0 * flagged / total if total else float("nan"))
     return written
 
 
+def score_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score pending payments with the saved bundle."""
+    return scored_pending(spark, source_dir, bundle(spark, source_dir))
+
+
 def score_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score aligned pending payments with the saved boost_a and its fitted preprocessing."""
-    model, _, features, _, slicer, _ = boosted_model(spark, source_dir, "boost_a")
-    rows = slicer.transform(features.transform(aligned_pending(spark, source_dir)))
+    model = boosted_model(spark, source_dir, "boost_a").model
+    rows = encode(aligned_pending(spark, source_dir), encoded_split(spark, source_dir)[0])
     scored = model.transform(rows).withColumn("probability", ml.positive_probability("a_probability"))
     return scored.select("transaction_id", "probability",
                          F.when(F.col("probability") > 0.5, 1).otherwise(0).alias("prediction"))
@@ -205,26 +180,18 @@ def score_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def tree_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalised impurity-gain importance of each feature slot of boost_a."""
-    model, _, features, _, _, slots = boosted_model(spark, source_dir, "boost_a")
-    names = slot_names(features)
-    values = spread(model.featureImportances.toArray(), slots, len(names))
-    return ml.importance_table(spark, names, values, "importance")
+    model = boosted_model(spark, source_dir, "boost_a").model
+    return ml.importance_table(encoded_split(spark, source_dir)[0].slots, model.featureImportances, "importance")
 
 
 def split_count_importance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of internal nodes splitting on each feature slot across all trees of boost_b.
 
-    The saved model stores one row per node; counting internal nodes per
-    feature index is an aggregate over that table.
+    The saved model stores one row per node; counting internal nodes per feature index is an aggregate over that table.
     """
-    _, _, features, _, _, kept = boosted_model(spark, source_dir, "boost_b")
-    names = slot_names(features)
-    nodes = spark.read.parquet(os.path.join(_model_dir(spark, source_dir, "boost_b"), "data"))
-    narrow = spark.createDataFrame(list(enumerate(kept)), "featureIndex int, slot int")
+    nodes = spark.read.parquet(f"{boosted_model(spark, source_dir, 'boost_b').path}/data")
     counts = (nodes.where(F.col("nodeData.leftChild") >= 0)
-              .groupBy(F.col("nodeData.split.featureIndex").alias("featureIndex"))
-              .agg(F.count(F.lit(1)).alias("splits"))
-              .join(narrow, "featureIndex"))
-    slots = spark.createDataFrame(list(enumerate(names)), "slot int, feature string")
-    return (slots.join(counts, "slot", "left")
-            .select("feature", F.coalesce(F.col("splits"), F.lit(0)).cast("bigint").alias("splits")))
+              .groupBy(F.col("nodeData.split.featureIndex").alias("slot")).agg(F.count(F.lit(1)).alias("splits")))
+    slots = encoded_split(spark, source_dir)[0].slots
+    return slots.join(counts, "slot", "left").select(
+        F.col("name").alias("feature"), F.coalesce("splits", F.lit(0)).cast("bigint").alias("splits"))

@@ -1,5 +1,5 @@
-"""Whole analysis runs: the data exploration, the training-set preparation and the
-report over scored payments, each returned as one long table of figures."""
+"""Whole analysis runs: the data exploration, the training-set preparation, the comparison of
+baseline models and the report over scored payments, each returned as one long table of figures."""
 
 from __future__ import annotations
 
@@ -12,11 +12,15 @@ from txnrisk.operators import distribution as dist
 from txnrisk.operators import profile as prof
 from txnrisk.operators import sampling
 from txnrisk.operators.encoding import fit_scaling, scaled, sorted_vocabulary
+from txnrisk.operators.models import importance_table
 from txnrisk.operators.smote import oversample
+from txnrisk.operators.tuning_log import cumulative_importance
 from txnrisk.plans import reports
+from txnrisk.plans.baselines import balanced_split, baseline_model, save_versions
 from txnrisk.plans.features import labelled_aligned
+from txnrisk.plans.models import run_id
 from txnrisk.session import output_path, tune_session
-from txnrisk.sources.files import materialize, write_table
+from txnrisk.sources.files import materialize, store, write_table
 from txnrisk.sources.tables import read_payments
 
 
@@ -109,6 +113,24 @@ def prepare_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
     return manifest.withColumn("path", F.concat(F.lit(f"{root}/"), F.col("table")))
 
 
+def model_development(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit, compare and save the three baselines, and explain the best one by its importances,
+    as (section, name, detail, value) rows."""
+    started = run_id()
+    versions = save_versions(spark, source_dir, started)
+    best = versions.where("best").first()
+    model, slots = baseline_model(spark, source_dir, best.model), balanced_split(spark, source_dir)[0].slots
+    values = model.coefficients if best.model == "logistic" else model.featureImportances
+    importances = importance_table(slots, values, "importance").select(
+        F.lit(started).alias("run_id"), F.lit(best.model).alias("model_name"), "feature", F.abs("importance").alias("importance"))
+    explained = store(cumulative_importance(importances), output_path(spark, source_dir, "runs", started, "importances"))
+    parts = [_long(versions, "baseline", "model", F.lit(metric), metric) for metric in ("accuracy", "precision", "recall", "f1")]
+    parts += [_long(versions.where("best"), "best_version", "version", F.lit("f1"), "f1"),
+              _long(explained, "importance", "feature", F.lit("importance"), "importance"),
+              _long(explained, "importance", "feature", F.lit("cumulative_percent"), "cumulative_percent")]
+    return _union(parts)
+
+
 def prediction_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """Class counts, score histogram, amount against score, top risks, score figures by
     method and mean score by weekday, as (section, name, detail, value) rows."""

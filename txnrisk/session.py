@@ -45,6 +45,11 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_table_path(spark: SparkSession) -> str:
+    """A new shared folder for a table that is a step in between."""
+    return f"{work_root(spark)}/tables/{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet to a new shared folder and read it back.
 
@@ -52,7 +57,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     repeats the work behind it. Folders are new for each call and can be cleared
     once the job that made them has ended.
     """
-    path = f"{work_root(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    path = new_table_path(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -6,6 +6,7 @@ replaces partial output instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
+def store(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to a new subfolder of ``folder`` and read it back, so results of earlier runs keep their files."""
+    return materialize(df, f"{folder}/{uuid.uuid4().hex}", partition_by)
+
+
 # Quotes are doubled inside quoted fields, so any text survives, line breaks and backslashes included.
 _CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false"}
