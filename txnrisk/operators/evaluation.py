@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txnrisk.operators.ordering import running_total, unit_bucket
+from txnrisk.operators.ordering import running_totals, unit_bucket
 
 
 def long_scores(df: DataFrame, models: dict[str, str], label: str = "is_fraud") -> DataFrame:
@@ -91,20 +91,18 @@ def classification_report(counts_row: DataFrame) -> DataFrame:
     return counts_row.select(F.inline(cells))
 
 
-def score_steps(scored: DataFrame) -> DataFrame:
+def score_steps(scored: DataFrame, keep_bucket: bool = False) -> DataFrame:
     """One row per (model, distinct score), descending, with the counts at and above it.
 
     Columns: model, score, pos, neg (rows at the score), tp_before, fp_before
-    (rows strictly above), tps, fps (rows at or above), P, N (class totals).
+    (rows strictly above), k (distinct scores above), tps, fps (rows at or above), P, N (class totals).
     Scores are expected in [0, 1]; they only steer the bucketing.
     """
     steps = (scored.where(F.col("score").isNotNull() & ~F.isnan("score"))
              .groupBy("model", "score")
              .agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")))
-    order = [F.col("score").desc()]
-    bucket = unit_bucket(F.col("score"), descending=True)
-    steps = running_total(steps, order, bucket, strata=["model"], weight=F.col("pos"), out="tp_before")
-    steps = running_total(steps, order, bucket, strata=["model"], weight=F.col("neg"), out="fp_before")
+    steps = running_totals(steps, [F.col("score").desc()], unit_bucket(F.col("score"), descending=True),
+                           {"tp_before": F.col("pos"), "fp_before": F.col("neg"), "k": F.lit(1)}, ["model"], keep_bucket)
     totals = steps.groupBy("model").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return (steps.join(F.broadcast(totals), "model")
             .withColumn("tps", F.col("tp_before") + F.col("pos"))
@@ -133,42 +131,35 @@ def average_precision(scored: DataFrame) -> DataFrame:
                      .alias("average_precision"))
 
 
-def _numbered(steps: DataFrame, out: str = "_k") -> DataFrame:
-    """Number distinct scores per model from 0, in descending score order."""
-    return running_total(steps, [F.col("score").desc()], unit_bucket(F.col("score"), descending=True),
-                         strata=["model"], out=out)
-
-
 def roc_curve(scored: DataFrame) -> DataFrame:
     """ROC points per model from (0, 0), dropping collinear inner points.
 
-    Point i lies on the line through its neighbours exactly when the next
-    distinct score has the same positive and negative counts as score i, so
-    each point is joined with its successor (k + 1) instead of sliding a
-    window over the whole curve. The per-score table is small and persisted
-    because it feeds several branches.
+    Point i lies on the line through its neighbours exactly when the next distinct score has the same
+    positive and negative counts as score i. Within a bucket of scores that is the next row; behind the last row of a
+    bucket comes the first of the next one, taken from a small table of buckets.
     """
-    steps = _numbered(score_steps(scored)).persist()
-    last = steps.groupBy("model").agg(F.max("_k").alias("_last"))
-    nxt = steps.select("model", (F.col("_k") - 1).alias("_k"),
-                       F.col("pos").alias("_pos_next"), F.col("neg").alias("_neg_next"))
-    j = steps.join(F.broadcast(last), "model").join(nxt, ["model", "_k"], "left")
-    inner = (F.col("_k") > 0) & (F.col("_k") < F.col("_last"))
-    collinear = (F.col("_pos_next") == F.col("pos")) & (F.col("_neg_next") == F.col("neg"))
-    kept = j.where(~(inner & collinear)).select(
-        "model", F.col("score").alias("threshold"), "tps", "fps", "P", "N")
-    start = last.join(steps.select("model", "P", "N").where(F.col("_k") == 0), "model").select(
-        "model", F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("tps"),
-        F.lit(0).cast("bigint").alias("fps"), "P", "N")
-    points = start.unionByName(kept)
-    # Number kept points per model: the start point first, then descending thresholds.
-    points = running_total(points, [F.col("threshold").desc_nulls_first()],
-                           F.coalesce(unit_bucket(F.col("threshold"), descending=True) + 1, F.lit(0)),
-                           strata=["model"], out="point")
-    return points.select(
-        "model", F.col("point").cast("int").alias("point"), "threshold",
-        F.when(F.col("N") > 0, F.col("fps") / F.col("N")).alias("fpr"),
-        F.when(F.col("P") > 0, F.col("tps") / F.col("P")).alias("tpr"))
+    steps = score_steps(scored, keep_bucket=True)
+    own, at = Window.partitionBy("model", "_bk").orderBy(F.desc("score")), F.struct("pos", "neg")
+    firsts = steps.groupBy("model", "_bk").agg(F.max_by(at, "score").alias("first"))
+    by_bucket = Window.partitionBy("model").orderBy("_bk")
+    firsts = firsts.select("model", "_bk", F.lead("first").over(by_bucket).alias("first_of_next"))
+    rows = steps.withColumn("next", F.lead(at).over(own)).join(F.broadcast(firsts), ["model", "_bk"])
+    following = F.coalesce("next", "first_of_next")
+    kept = rows.where((F.col("k") == 0) | following.isNull() | (following != at))
+    kept = running_totals(kept, [F.desc("score")], F.col("_bk"), {"point": F.lit(1)}, ["model"])
+
+    def ratio(count: str, total: str) -> Column:
+        return F.when(F.col(total) > 0, F.col(count) / F.col(total))
+
+    curve = kept.select("model", (F.col("point") + 1).cast("int").alias("point"), F.col("score").alias("threshold"),
+                        ratio("fps", "N").alias("fpr"), ratio("tps", "P").alias("tpr"), "k", "P", "N")
+    zero, start = F.lit(0.0), F.lit(None).cast("double")
+    # The start point stands before the first distinct score.
+    with_start = F.when(F.col("k") == 0, F.array(
+        F.struct(F.lit(0).alias("point"), start.alias("threshold"), F.when(F.col("N") > 0, zero).alias("fpr"),
+                 F.when(F.col("P") > 0, zero).alias("tpr")), F.struct("point", "threshold", "fpr", "tpr"))).otherwise(
+        F.array(F.struct("point", "threshold", "fpr", "tpr")))
+    return curve.select("model", F.inline(with_start))
 
 
 def pr_curve(scored: DataFrame) -> DataFrame:

@@ -42,31 +42,35 @@ def range_buckets(df: DataFrame, order: Sequence[Column | str], out: str = "_ran
     return cut_lineage(df.repartitionByRange(*order).withColumn(out, F.spark_partition_id()))
 
 
+def running_totals(df: DataFrame, order: Sequence[Column], bucket: Column, weights: dict[str, Column],
+                   strata: Sequence[str] = (), keep_bucket: bool = False) -> DataFrame:
+    """Add a column for each of ``weights``: its sum over the rows strictly before each row in ``order``.
+
+    ``bucket`` must be non-decreasing along ``order`` within each stratum and take a bounded number of values.
+    All sums come from one exchange and one window. Rows tied in ``order`` are counted in an arbitrary but
+    complete order. With ``keep_bucket`` the bucket stays as ``_bk``, so a later step by the same buckets
+    needs no further exchange.
+    """
+    in_bucket = Window.partitionBy(*strata, "_bk")
+    before = in_bucket.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = df.withColumn("_bk", bucket).withColumns({f"_wt_{out}": w.cast("bigint") for out, w in weights.items()})
+    d = d.withColumns({f"_in_{out}": F.coalesce(F.sum(f"_wt_{out}").over(before), F.lit(0)) for out in weights})
+    # Bucket totals come from the windowed rows, so the input is shuffled once and both branches reuse that exchange.
+    totals = d.groupBy(*strata, "_bk").agg(*[F.max(F.col(f"_in_{out}") + F.col(f"_wt_{out}")).alias(f"_off_{out}") for out in weights])
+    earlier = Window.partitionBy(*strata).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*strata, "_bk", *[F.coalesce(F.sum(f"_off_{out}").over(earlier), F.lit(0)).alias(f"_off_{out}")
+                                              for out in weights])
+    out = d.join(F.broadcast(offsets), [*strata, "_bk"]).withColumns({
+        name: F.col(f"_off_{name}") + F.col(f"_in_{name}") for name in weights})
+    out = out.drop(*[f"_{part}_{name}" for part in ("wt", "in", "off") for name in weights])
+    return out if keep_bucket else out.drop("_bk")
+
+
 def running_total(df: DataFrame, order: Sequence[Column], bucket: Column,
                   strata: Sequence[str] = (), weight: Column | None = None,
                   out: str = "_before") -> DataFrame:
-    """Add ``out``: the summed weight of rows strictly before each row in ``order``.
-
-    ``bucket`` must be non-decreasing along ``order`` within each stratum and
-    take a bounded number of values. Rows tied in ``order`` are counted in an
-    arbitrary but complete order (each gets a distinct running total).
-    """
-    w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    in_bucket = Window.partitionBy(*strata, "_bk")
-    d = (df.withColumn("_bk", bucket).withColumn("_wt", w)
-         .withColumn("_in", F.coalesce(F.sum("_wt").over(
-             in_bucket.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-         .withColumn("_bt", F.sum("_wt").over(in_bucket)))
-    # Bucket totals come from the windowed rows, so the input is shuffled once and
-    # both branches reuse that exchange.
-    totals = d.groupBy(*strata, "_bk").agg(F.max("_bt").alias("_bt"))
-    before_bucket = Window.partitionBy(*strata).orderBy("_bk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = (totals.withColumn("_off", F.coalesce(F.sum("_bt").over(before_bucket), F.lit(0)))
-               .drop("_bt"))
-    return (d.join(F.broadcast(offsets), [*strata, "_bk"])
-            .withColumn(out, F.col("_off") + F.col("_in"))
-            .drop("_bk", "_wt", "_off", "_in", "_bt"))
+    """``running_totals`` of one weight, by default the number of rows."""
+    return running_totals(df, order, bucket, {out: F.lit(1) if weight is None else weight}, strata)
 
 
 def collapse_copies(df: DataFrame, count_col: str = "_copies") -> DataFrame:
