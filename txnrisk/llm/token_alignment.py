@@ -34,7 +34,7 @@ from txnrisk.session import cut_lineage
 SENT_PAIRS = 1 << 18
 _BYTES_AT_ONCE = 1 << 19
 _PRODUCTS_AT_ONCE = 1 << 20
-_KNOWN_SEGMENTS = 300_000
+_KNOWN_SEGMENTS = 800_000
 _LOW = 0xFFFFFFFF
 #: Stretches that both tokenizers encode on their own: a cut is a single space between two other characters.
 _SEGMENTS = re.compile(r"\s*\S+(?:(?! \S)\s+\S+)*(?:\s+\Z)?|\s+")
@@ -127,7 +127,7 @@ class TokenizerPair:
         self._forget()
 
     def _forget(self) -> None:
-        none = np.zeros(0, np.int64)
+        none = np.zeros(0, np.int32)
         self._numbers: dict[str, int] = {}
         self._restored = np.zeros(0, bool)
         self._tokens = [(none, none), (none, none)]
@@ -148,8 +148,8 @@ class TokenizerPair:
                 for x, y, text in zip(a, b, whole, strict=True)]
         self._numbers.update(zip(new, range(len(self._numbers), len(self._numbers) + len(new)), strict=True))
         self._restored = np.concatenate([self._restored, same])
-        self._tokens = [(np.concatenate([lengths, [len(x) for x in ids]]),
-                         np.concatenate([flat, np.fromiter(chain.from_iterable(ids), np.int64)]))
+        self._tokens = [(np.concatenate([lengths, np.fromiter(map(len, ids), np.int32)]),
+                         np.concatenate([flat, np.fromiter(chain.from_iterable(ids), np.int32)]))
                         for (lengths, flat), ids in zip(self._tokens, (a, b), strict=True)]
 
     def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -166,7 +166,7 @@ class TokenizerPair:
         parts, text_of = parts[~lost[text_of]], text_of[~lost[text_of]]
         out = []
         for lengths, flat in self._tokens:
-            ids = flat[_places((np.cumsum(lengths) - lengths)[parts], lengths[parts])]
+            ids = flat[_places((np.cumsum(lengths) - lengths)[parts], lengths[parts])].astype(np.int64)
             out.append((np.bincount(text_of, lengths[parts], len(texts)).astype(np.int64), ids))
         return out
 
