@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from txnrisk.operators import models as ml
+from txnrisk.operators.features import load_encoding, read_encoded
 from txnrisk.operators.scorer import load_scorer
 from txnrisk.plans import baselines, models, notebooks, retrain
 from txnrisk.sources import registry
@@ -121,3 +122,24 @@ def test_model_development(spark, shop):
     assert {r.section for r in rows} == {"baseline", "best_version", "importance"}
     assert len([r for r in rows if r.section == "baseline"]) == 12
     assert max(r.value for r in rows if r.detail == "cumulative_percent") == pytest.approx(100)
+
+
+def test_training_set(spark, shop):
+    rows = {r.table: r for r in notebooks.prepare_training_set(spark, shop).collect()}
+    assert set(rows) == {"train", "test", "oversampled_train"}
+    assert rows["oversampled_train"].frauds * 2 == rows["oversampled_train"].rows == 2 * (rows["train"].rows - rows["train"].frauds)
+    root = rows["train"].path.removesuffix("/encoded")
+    names = [r["name"] for r in load_encoding(spark, f"{root}/encoding").slots.orderBy("slot").collect()]
+    assert {"num__hour", "cat__device_id_d_3", "cat__city_B", "cat__country_C"} <= set(names)
+    for r in read_encoded(spark, f"{root}/oversampled_train").collect():
+        devices = [x for i, x in zip(r.features.indices, r.features.values) if names[i].startswith("cat__device_id_")]
+        assert sum(devices) == pytest.approx(1) and (r.synthetic or len(devices) == 1)
+
+
+def test_each_delivery_keeps_its_own_time_and_place(spark):
+    at = dt.datetime(2025, 3, 5)
+    rows = [(1, "2025-03-03 05:00:00", 9, 1, "card", "1 A St, Rome, Italy", None, "d", 5.0, True, at),
+            (1, "2025-04-01 17:30:00", 9, 1, "card", "1 A St, Bonn, Germany", None, "d", 5.0, False, at)]
+    found = notebooks.own_time_and_place(spark.createDataFrame(rows, PAYMENTS_SCHEMA))
+    assert {tuple(r) for r in found.select("is_fraud", "hour", "day_of_week", "month", "city", "country").collect()} == {
+        (True, 5, 0, 3, "Rome", "Italy"), (False, 17, 1, 4, "Bonn", "Germany")}

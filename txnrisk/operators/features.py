@@ -13,7 +13,7 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,21 @@ def load_encoding(spark: SparkSession, path: str) -> Encoding:
                     [r.column_name for r in columns if not r.numeric], slots, slots.count())
 
 
+def sparse_vector(encoding: Encoding, numbers: Column, slots: Column, weights: Column) -> Column:
+    """A feature vector as the struct that Parquet stores for it: all numerics, then ``slots`` in order with ``weights``."""
+    return F.struct(
+        F.lit(0).cast("byte").alias("type"), F.lit(encoding.width).alias("size"),
+        F.concat(F.array(*[F.lit(i) for i in range(len(encoding.stats))]), slots).alias("indices"),
+        F.concat(numbers, weights).alias("values"))
+
+
+def numbers_and_slots(encoding: Encoding, features: str = "features") -> tuple[Column, Column]:
+    """The scaled numerics of a vector made by ``encode``, and the slots of its categories."""
+    vector, n = F.unwrap_udt(features), len(encoding.stats)
+    rest = F.size(vector["indices"]) - n
+    return F.slice(vector["values"], 1, n), F.slice(vector["indices"], F.lit(n + 1), rest)
+
+
 def encode(rows: DataFrame, encoding: Encoding, path: str | None = None) -> DataFrame:
     """``rows`` with the vector ``features``, written once to ``path`` or a new folder.
 
@@ -80,10 +95,7 @@ def encode(rows: DataFrame, encoding: Encoding, path: str | None = None) -> Data
         out = out.join(known, out[c].eqNullSafe(known["_value"]), "left").drop("_value")
     numbers = [F.coalesce(scaled(c, *stats), F.lit(0.0)) for c, stats in encoding.stats.items()]
     found = F.array_compact(F.array(*[F.col(f"_slot{i}") for i in range(len(encoding.categorical))]).cast("array<int>"))
-    vector = F.struct(
-        F.lit(0).cast("byte").alias("type"), F.lit(encoding.width).alias("size"),
-        F.concat(F.array(*[F.lit(i) for i in range(len(numbers))]), found).alias("indices"),
-        F.concat(F.array(*numbers), F.transform(found, lambda _: F.lit(1.0))).alias("values"))
+    vector = sparse_vector(encoding, F.array(*numbers), found, F.transform(found, lambda _: F.lit(1.0)))
     path = path or new_table_path(out.sparkSession)
     out.select(*names, vector.alias("features")).write.parquet(path)
     return read_encoded(out.sparkSession, path)

@@ -3,6 +3,8 @@ baseline models and the report over scored payments, each returned as one long t
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,18 +13,22 @@ from txnrisk.functions.timeparts import parse_event_time
 from txnrisk.operators import distribution as dist
 from txnrisk.operators import profile as prof
 from txnrisk.operators import sampling
-from txnrisk.operators.encoding import fit_scaling, scaled, sorted_vocabulary
+from txnrisk.operators.align import align_rows, shop_rows
+from txnrisk.operators.encoding import NUMERIC_FEATURES
+from txnrisk.operators.features import encode, fit_encoding, numbers_and_slots, sparse_vector
 from txnrisk.operators.models import importance_table
 from txnrisk.operators.smote import oversample
 from txnrisk.operators.tuning_log import cumulative_importance
 from txnrisk.plans import reports
 from txnrisk.plans.baselines import balanced_split, baseline_model, save_versions
-from txnrisk.plans.features import labelled_aligned
 from txnrisk.plans.models import run_id
 from txnrisk.session import output_path, tune_session
-from txnrisk.sources.files import materialize, store, write_table
+from txnrisk.sources.files import materialize, store
 from txnrisk.sources.tables import read_payments
 
+TRAINING_NUMERICS = [*NUMERIC_FEATURES, "hour", "day_of_week", "month", "user_transaction_frequency"]
+TRAINING_CATEGORIES = ["payment_method", "device_id", "city", "country"]
+
 
 def _long(df: DataFrame, section: str, name, detail, value) -> DataFrame:
     def col(x):
@@ -61,56 +67,45 @@ def exploration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return _union(parts)
 
 
-def notebook_features(rows: DataFrame, payments: DataFrame) -> DataFrame:
-    """Aligned rows plus hour, day_of_week, month, city and country of their raw payment."""
-    raw = payments.select(
-        "transaction_id", "ingested_at",
-        F.hour(parse_event_time(F.col("timestamp"))).cast("int").alias("hour"),
-        F.weekday(parse_event_time(F.col("timestamp"))).cast("int").alias("day_of_week"),
-        F.month(parse_event_time(F.col("timestamp"))).cast("int").alias("month"),
-        address_city(F.col("shipping_address")).alias("city"),
-        address_country(F.col("shipping_address")).alias("country"))
-    # One raw row per id (the latest delivery) so the join never multiplies rows.
-    latest = raw.groupBy("transaction_id").agg(F.max_by(F.struct(*[c for c in raw.columns
-                                                                   if c != "transaction_id"]),
-                                                        F.col("ingested_at")).alias("_r"))
-    latest = latest.select("transaction_id", "_r.hour", "_r.day_of_week", "_r.month", "_r.city", "_r.country")
-    return rows.join(latest, "transaction_id", "left")
+def own_time_and_place(payments: DataFrame) -> DataFrame:
+    """Aligned labelled payments, each with the hour, day, month, city and country of its own delivery."""
+    time = parse_event_time(F.col("timestamp"))
+    own = {"hour": F.hour(time), "day_of_week": F.weekday(time), "month": F.month(time),
+           "city": address_city(F.col("shipping_address")), "country": address_country(F.col("shipping_address"))}
+    rows = shop_rows(payments.withColumns(own), extra=tuple(own))
+    return align_rows(rows, extra=tuple(own)).where(F.col("is_fraud").isNotNull())
 
 
 def prepare_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Notebook features, stratified 80/20 split, customer frequency from training rows only,
-    encoding fitted on training rows, oversampled training set; tables saved, manifest returned."""
+    """Time and address features, a stratified 80/20 split, customer frequency and encoding fitted on training rows only,
+    and an oversampled training set. Tables go to a new folder; their list is returned.
+
+    ``encoded`` and ``oversampled_train`` hold sparse vectors; ``encoding`` holds the names of their slots.
+    """
     tune_session(spark)
-    payments = read_payments(spark, source_dir)
-    rows = notebook_features(labelled_aligned(spark, source_dir), payments)
-    split = sampling.stratified_split(rows)
-    root = output_path(spark, source_dir, "training_set")
-    split = materialize(split, f"{root}/split", partition_by=["split"])
-    train = split.where(F.col("split") == "train")
-    freq = (train.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-            .agg(F.count(F.lit(1)).alias("user_transaction_frequency")))
-    with_freq = split.join(freq, "customer_id", "left")
-    numerics = ["amount", "time_since_last_transaction", "prev_timestamp_hour", "prev_timestamp_day",
-                "prev_timestamp_weekday", "hour", "day_of_week", "month", "user_transaction_frequency"]
-    stats = fit_scaling(with_freq.where(F.col("split") == "train"), numerics)
-    vocab = [r["value"] for r in sorted_vocabulary(train, "payment_method", null_last=True)
-             .orderBy("code").collect()]
-    nums = [F.coalesce(scaled(c, *stats[c]), F.lit(0.0)) for c in numerics]
-    method = F.col("payment_method")
-    inds = [F.when(method.isNull() if v is None else method == F.lit(v), 1.0).otherwise(0.0) for v in vocab]
-    encoded = with_freq.select("transaction_id", "is_fraud", "split", F.array(*nums, *inds).alias("features"))
-    encoded = materialize(encoded, f"{root}/encoded", partition_by=["split"])
-    balanced = oversample(encoded.where(F.col("split") == "train").drop("split"))
-    balanced = materialize(balanced, f"{root}/oversampled_train")
-    write_table(spark.createDataFrame([(i, n) for i, n in enumerate(
-        numerics + [f"payment_method_{'' if v is None else v}" for v in vocab])], "slot int, name string"),
-        f"{root}/feature_names")
-    manifest = (encoded.groupBy(F.col("split").alias("table"))
-                .agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_fraud").alias("frauds"))
-                .unionByName(balanced.agg(F.lit("oversampled_train").alias("table"),
-                                          F.count(F.lit(1)).alias("rows"), F.count_if("is_fraud").alias("frauds"))))
-    return manifest.withColumn("path", F.concat(F.lit(f"{root}/"), F.col("table")))
+    root = output_path(spark, source_dir, "training_set", uuid.uuid4().hex)
+    split = materialize(sampling.stratified_split(own_time_and_place(read_payments(spark, source_dir))), f"{root}/split",
+                        partition_by=["split"])
+    frequency = (split.where("split = 'train' and customer_id is not null").groupBy("customer_id")
+                 .agg(F.count(F.lit(1)).alias("user_transaction_frequency")))
+    rows = split.join(frequency, "customer_id", "left")
+    encoding = fit_encoding(rows.where("split = 'train'"), f"{root}/encoding", TRAINING_NUMERICS, TRAINING_CATEGORIES)
+    encoded = encode(rows.select("transaction_id", "is_fraud", "split", *TRAINING_NUMERICS, *TRAINING_CATEGORIES), encoding,
+                     f"{root}/encoded")
+    numbers, slots = numbers_and_slots(encoding)
+    balanced = oversample(encoded.where("split = 'train'").select(
+        "transaction_id", "is_fraud", numbers.alias("features"), slots.alias("codes")))
+    # A synthetic row sets the indicators of both its ends in part; where they agree, in full.
+    pairs = F.flatten(F.zip_with("codes", "other_codes", lambda x, y: F.when(
+        x == y, F.array(F.struct(x.alias("slot"), F.lit(1.0).alias("weight")))).otherwise(F.array_sort(F.array(
+            F.struct(x.alias("slot"), (1 - F.col("gap")).alias("weight")), F.struct(y.alias("slot"), F.col("gap").alias("weight")))))))
+    vector = sparse_vector(encoding, F.col("features"), pairs["slot"], pairs["weight"])
+    balanced.select("transaction_id", "is_fraud", "synthetic", vector.alias("features")).write.parquet(f"{root}/oversampled_train")
+    tables = encoded.select(F.col("split").alias("table"), "is_fraud").union(
+        spark.read.parquet(f"{root}/oversampled_train").select(F.lit("oversampled_train"), "is_fraud"))
+    name = F.when(F.col("table") == "oversampled_train", F.col("table")).otherwise("encoded")
+    return tables.groupBy("table").agg(F.count(F.lit(1)).alias("rows"), F.count_if("is_fraud").alias("frauds")).withColumn(
+        "path", F.concat(F.lit(f"{root}/"), name))
 
 
 def model_development(spark: SparkSession, source_dir: str) -> DataFrame:
