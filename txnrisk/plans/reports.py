@@ -14,7 +14,7 @@ from txnrisk.operators import evaluation as ev
 from txnrisk.operators import scores as sc
 from txnrisk.operators.quantiles import box_stats
 from txnrisk.session import output_path, tune_session
-from txnrisk.streaming.upsert import merge_latest
+from txnrisk.streaming.upsert import latest_score_table
 from txnrisk.sources.tables import read_payments, read_risk_scores
 
 MODEL_ORDER = ["scorer_a", "scorer_b", "ensemble"]
@@ -258,7 +258,7 @@ def latest_risk_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     tune_session(spark)
     incoming = read_risk_scores(spark, source_dir)
     path = output_path(spark, source_dir, "scores", "latest")
-    return merge_latest(spark, incoming, path)
+    return latest_score_table(spark, path).upsert(incoming)
 
 
 def _latest(spark: SparkSession, source_dir: str) -> DataFrame:
