@@ -2,11 +2,12 @@
 
 import datetime as dt
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from txnrisk.operators import calibration, explain, fraud_links
+from txnrisk.operators import calibration, components, explain, fraud_links
 from txnrisk.operators.stored_history import continue_histories, history_table, store_payments
 from txnrisk.plans import daily, investigate, models
 from txnrisk.sources.tables import PAYMENTS_SCHEMA, PENDING_SCHEMA
@@ -150,3 +151,9 @@ def test_no_rings_without_shared_devices(spark):
     rows = spark.createDataFrame([(1, "a", 1, True), (2, "b", 2, True), (0, "a", 3, True), (3, "b", 4, False), (None, "a", 5, True)],
                                  "customer_id long, device_id string, transaction_id long, is_fraud boolean")
     assert fraud_links.fraud_rings(rows).count() == 0
+
+
+def test_components_of_a_long_chain(spark):
+    edges = spark.createDataFrame([*pairwise(range(1, 60)), (70, 71), (5, 5), (71, 70), (None, 3)], "a long, b long")
+    found = {r.node: r.component for r in components.connected_components(edges).collect()}
+    assert found == {i: 1 for i in range(1, 60)} | {70: 70, 71: 70}
