@@ -1,10 +1,10 @@
 """Personal data: numbers, dates and addresses are replaced by pseudonyms of the same format.
 
-Each value found is first validated (card checksum, address ranges, calendar dates), then
-its digits and letters are permuted by a keyed Feistel network over all values of the same
-format. A permutation maps equal values to equal pseudonyms and different values to
-different ones, so records stay linked across documents without a table of replacements.
-Punctuation, letter case, country codes and card checksums are kept.
+Each value found is first validated (card checksum, address and id ranges, calendar dates), then
+its bare digits and letters are permuted by a keyed Feistel network over all values of the same
+kind. A permutation maps equal values to equal pseudonyms and different values to
+different ones, so records stay linked across documents without a table of replacements, also where a phone
+number or a date is written in another way. Punctuation, letter case, country codes and card checksums are kept.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import secrets
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
@@ -39,6 +40,11 @@ _KINDS = {
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _KINDS.items()))
 _SINGLE = {kind: re.compile(pattern) for kind, pattern in _KINDS.items()}
 _SEPARATOR = re.compile(r"[ /-]")
+# Hexadecimal text is mostly a checksum or version. It counts as a key where a name like these stands before it.
+_HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
+_NAMED = re.compile(r"(?:key|token|secret|passw(?:or)?d|pwd|auth\w*|bearer|credentials?)[\"']?\s*[:=]?>?\s*[\"']?\Z", re.I)
+# Country codes of one and of two digits; all others have three.
+_COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 # Cards as they are usually written. They are found first, so no number beside them takes some of their digits.
 _USUAL_CARD = re.compile(r"(?<![\w.+])(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{4,5}|\d{13,19})(?![\w@]|\.\w)")
 
@@ -67,7 +73,7 @@ def permute(values: Sequence[int], radices: Sequence[int], key: bytes, form: str
 
 
 def _permute_text(text: str, key: bytes, kind: str) -> str:
-    """Permute the ASCII digits and letters of ``text`` among all texts of its format."""
+    """Permute the ASCII digits and letters of ``text`` among all texts with the same signs in these places."""
     letters = 6 if kind == "key" and not re.search(r"[G-Zg-z]", text) else 26      # hexadecimal
     places = [(i, 48, 10) if c.isdigit() else (i, 97 if c.islower() else 65, letters)
               for i, c in enumerate(text) if c.isascii() and c.isalnum()]
@@ -91,13 +97,34 @@ def _card(text: str, key: bytes) -> str | None:
     if _checksum(digits[:-1]) != int(digits[-1]):
         return None
     new = digits[0] + _permute_text(digits[1:-1], key, f"card{digits[0]}")
-    rest = iter(new + str(_checksum(new)))
+    return _with_digits(text, new + str(_checksum(new)))
+
+
+def _with_digits(text: str, digits: str) -> str:
+    """``text`` with its digits replaced in order."""
+    rest = iter(digits)
     return re.sub(r"\d", lambda _: next(rest), text)
 
 
 def _phone(text: str, key: bytes) -> str:
-    country = re.match(r"\+\d{1,3}(?=\D)|\+|", text)[0]
-    return country + _permute_text(text[len(country):], key, f"phone{country}")
+    """The digits behind the country code are permuted. A number without a country code has ten digits, as in country 1."""
+    digits = re.sub(r"\D", "", text)
+    country = _COUNTRY.match(digits)[0] if text[0] == "+" else ""
+    return _with_digits(text, country + _permute_text(digits[len(country):], key, f"phone{country or 1}"))
+
+
+def _national_id(text: str, key: bytes) -> str | None:
+    """Area 000, 666 and from 900, group 00 and serial 0000 are never given out; a result among them is permuted on."""
+    def is_valid(digits: str) -> bool:
+        return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
+
+    digits = text.replace("-", "")
+    if not is_valid(digits):
+        return None
+    digits = _permute_text(digits, key, "national_id")
+    while not is_valid(digits):
+        digits = _permute_text(digits, key, "national_id")
+    return _with_digits(text, digits)
 
 
 def _ipv4(text: str, key: bytes) -> str | None:
@@ -106,32 +133,40 @@ def _ipv4(text: str, key: bytes) -> str | None:
 
 
 def _date(text: str, key: bytes) -> str | None:
-    """Another day between the first and last day; a result outside is permuted on."""
+    """Another day between the first and last day, the same one in whatever order the date is written.
+
+    Dates like 03/04/2020 are read with the day first. Days of the month up to 12 and above stay apart, so a date with
+    the month first is never taken for another one with the day first.
+    """
     sign = re.search(r"\D", text)[0]
     for form in (f"%Y{sign}%m{sign}%d", f"%d{sign}%m{sign}%Y", f"%m{sign}%d{sign}%Y"):
         try:
-            day = dt.datetime.strptime(text, form).toordinal() - FIRST_DAY
+            old = dt.datetime.strptime(text, form).date()
         except ValueError:
             continue
+        day = old.toordinal() - FIRST_DAY
         if not 0 <= day <= LAST_DAY - FIRST_DAY:
             return None
         while True:
-            high, low = permute(divmod(day, 512), [512, 512], key, form)
+            high, low = permute(divmod(day, 512), [512, 512], key, "date")
             day = high * 512 + low
             if day <= LAST_DAY - FIRST_DAY:
-                return dt.date.fromordinal(day + FIRST_DAY).strftime(form)
+                new = dt.date.fromordinal(day + FIRST_DAY)
+                if (new.day > 12) == (old.day > 12):
+                    return new.strftime(form)
     return None
 
 
 def _email(text: str, key: bytes) -> str:
-    """Keeps the registered domain, so that no address of a foreign domain arises."""
+    """Keeps the registered domain, so that no address of a foreign domain arises. Letter case does not matter."""
     domain = re.search(r"[^.@]+\.[^.@]+$", text)[0]
-    return _permute_text(text[:-len(domain)], key, f"email{domain}") + domain
+    new = _permute_text(text[:-len(domain)].lower(), key, f"email{domain.lower()}")
+    return "".join(c.upper() if old.isupper() else c for c, old in zip(new, text[:-len(domain)], strict=True)) + domain
 
 
 _REPLACE: dict[str, Callable[[str, bytes], str | None]] = {
     "email": _email, "ipv4": _ipv4, "date": _date, "card": _card, "phone": _phone,
-    "national_id": lambda text, key: _permute_text(text, key, "national_id"),
+    "national_id": _national_id,
     "key": lambda text, key: _permute_text(text, key, "key")}
 
 
@@ -160,6 +195,8 @@ def _replace(text: str, key: bytes, pattern: re.Pattern, readings: Callable) ->
     done = at = 0
     while match := pattern.search(text, at):
         for kind, value in readings(text, match):
+            if kind == "key" and _HEX.fullmatch(value) and not _NAMED.search(text, max(0, match.start() - 40), match.start()):
+                continue
             if (new := pseudonym(kind, value, key)) is not None:
                 yield text[done:match.start()], new
                 done = at = match.start() + len(value)
@@ -205,8 +242,8 @@ def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its personal data replaced.
 
     The key is read from the setting ``spark.txnrisk.pseudonymKey``; pseudonyms of runs with
-    the same key agree. Without one, a fixed public key gives repeatable but guessable output.
+    the same key agree. Without one, the run draws a key of its own, and its pseudonyms agree among themselves only.
     """
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    key = spark.conf.get("spark.txnrisk.pseudonymKey", "not secret")
+    key = spark.conf.get("spark.txnrisk.pseudonymKey", None) or secrets.token_hex(32)
     return pseudonymise(docs.select("doc_id", "text"), key)
