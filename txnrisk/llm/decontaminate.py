@@ -6,8 +6,8 @@ attain its minimum under several hash functions, and the share of these that a d
 estimates how much of the item it contains. Documents with enough of them are verified by exact
 shingle containment.
 
-Items are partitioned by size: those shorter than a shingle are searched with shingles of
-their own length, and large sets of items are split into blocks of bounded size. Every block is
+Items are partitioned by size: those shorter than a shingle say little inside other text, so they
+must be a whole line or sentence of a document, and large sets of items are split into blocks of bounded size. Every block is
 broadcast and meets every document; documents are never shuffled.
 """
 
@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.shingles import mix, split_batches, texts_of, window_hashes, word_hashes
@@ -38,6 +38,24 @@ def plain_words(text: str) -> str:
     return f"trim(regexp_replace(lower(cast({text} as string)), '[^\\\\p{{L}}\\\\p{{N}}]+', ' '))"
 
 
+def _marked_words(text: Column) -> Column:
+    """Like ``plain_words``, but with a line break behind each line and a vertical tab behind each sentence."""
+    sentences = F.regexp_replace(F.lower(text.cast("string")), r"[.!?]+(?=\s|$)", "\v")
+    return F.regexp_replace(sentences, r"[^\p{L}\p{N}\n\x0B]+", " ")
+
+
+def short_units(text: bytes) -> dict[int, np.ndarray]:
+    """Whole lines and sentences that are shorter than a shingle, hashed, by their number of words."""
+    found: dict[int, set[bytes]] = defaultdict(set)
+    for line in text.split(b"\n"):
+        for unit in {line, *line.split(b"\v")}:
+            words = unit.split(None, SHINGLE_WORDS)
+            if len(words) < SHINGLE_WORDS:
+                found[len(words)].add(b" ".join(words))
+    return {n: np.unique([window_hashes(word_hashes(unit.split()), n)[0] for unit in units])
+            for n, units in found.items() if n}
+
+
 class ItemIndex:
     """Test items with shingles of one length, searchable by signature shingle."""
 
@@ -90,7 +108,7 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
     documents are each reported.
     """
     spark = docs.sparkSession
-    texts = docs.selectExpr("cast(doc_id as long) doc_id", f"{plain_words('text')} text")
+    texts = docs.select(F.col("doc_id").cast("long"), _marked_words(F.col("text")).alias("text"))
     found = [_search(texts, spark.sparkContext.broadcast(block), containment)
              for block in _index_blocks(items)]
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], MATCHES)
@@ -102,8 +120,10 @@ def _search(texts: DataFrame, block, containment: float) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch), strict=True):
                 hashes = word_hashes(text.split())
+                units = short_units(text) if any(index.words < SHINGLE_WORDS for index in block.value) else {}
                 for index in block.value:
-                    shingles = np.unique(window_hashes(hashes, index.words))
+                    shingles = (np.unique(window_hashes(hashes, SHINGLE_WORDS)) if index.words == SHINGLE_WORDS
+                                else units.get(index.words, hashes[:0]))
                     rows += [(doc_id, *match) for match in index.search(shingles, containment)]
             columns = list(zip(*rows, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
