@@ -7,7 +7,7 @@ A conversation is written turn by turn as
 and the spans of assistant texts are returned beside it, as byte offsets. Control
 strings inside roles and texts, also those of other common templates, are escaped by
 one backslash after their first character; strings that already look escaped gain one
-more, so ``parse`` restores every text exactly.
+more. Line breaks in roles are written as ``\\n``. So ``parse`` restores every turn exactly.
 
 Within a task the texts of many turns are assembled at once: segment lengths give
 cumulative offsets, offsets give scatter indices, and all bytes are copied into one
@@ -46,6 +46,15 @@ def unescape(text: bytes) -> bytes:
     return _ESCAPED.sub(rb"\1\2", text)
 
 
+def escape_role(roles: pa.Array) -> pa.Array:
+    """Roles on one line: a line break becomes a backslash and n, a backslash two."""
+    return escape(pc.replace_substring(pc.replace_substring(roles, "\\", "\\\\"), "\n", "\\n"))
+
+
+def unescape_role(role: bytes) -> bytes:
+    return re.sub(rb"\\(.)", lambda found: b"\n" if found[1] == b"n" else found[1], unescape(role))
+
+
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Data bytes of a text column without nulls, and the length of each text."""
     texts = texts.cast(pa.large_binary())
@@ -64,7 +73,7 @@ def assemble(roles: pa.Array, texts: pa.Array) -> tuple[pa.Buffer, np.ndarray, n
     """All turns in one buffer: the buffer, turn ends, and start and end of each text."""
     headers = pc.binary_join_element_wise(
         pa.array([START] * len(roles), pa.large_binary()),
-        pc.replace_substring(escape(roles), "\n", " ").cast(pa.large_binary()),
+        escape_role(roles).cast(pa.large_binary()),
         pa.scalar(b"\n", pa.large_binary()), pa.scalar(b"", pa.large_binary()))
     head, head_len = _bytes_of(headers)
     body, body_len = _bytes_of(escape(texts))
@@ -125,8 +134,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
     Rows are taken by turn, equal turns by role and text, null turns first; repeated rows
-    stay repeated turns. A null role or text is empty. Line breaks in roles become spaces.
-    Rows without a conversation id belong to no conversation and are left out.
+    stay repeated turns. A null role or text is empty. Rows without a conversation id belong to no conversation and are left out.
     """
     rows = turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("long"), F.col("turn").cast("long"),
@@ -138,7 +146,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
 
 def parse(formatted: bytes) -> list[tuple[bytes, bytes]]:
     """Role and text of each turn, as they were before formatting."""
-    return [(unescape(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    return [(unescape_role(role), unescape(text)) for role, text in _TURN.findall(formatted)]
 
 
 def _read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
