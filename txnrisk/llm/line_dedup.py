@@ -5,7 +5,8 @@ characters single out, so the wraps of a passage fall in step wherever it stands
 paragraph. Every three consecutive lines form a window. Windows that occur
 twice or more in the corpus are removed wherever they occur after the first time;
 overlapping windows are merged, so whole passages go at once. The first place is the one in
-the smallest document id.
+the smallest document id. Where a text repeats itself, the lines of the first place stay, also
+those that a later place in the same text overlaps.
 """
 
 from __future__ import annotations
@@ -42,19 +43,25 @@ def _windows(docs: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``runs``: merged first and last lines of later occurrences, counted from 0."""
+    """``doc_id`` and ``runs``: merged first and last lines, counted from 0, of what is seen ``elsewhere`` before,
+    ``again`` in the same text, or there for the ``first`` time."""
     windows = cut_lineage(_windows(docs))
     place = F.struct("doc_id", "pos")
     # Most windows occur once. They are counted out first, so only the others carry their places along.
     often = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
     repeated = cut_lineage(windows.join(often, "window").select("doc_id", "pos", "window"))
     first = repeated.groupBy("window").agg(F.min(place).alias("first"))
-    later = repeated.join(first, "window").where(place > F.col("first")).select("doc_id", "pos")
-    in_text = Window.partitionBy("doc_id").orderBy("pos")
+    again, once = (F.struct(F.lit(kind).alias("kind"), at.alias("pos")) for kind, at in (
+        ("again", F.col("pos")), ("first", F.col("first.pos"))))
+    elsewhere = F.struct(F.lit("elsewhere").alias("kind"), F.col("pos").alias("pos"))
+    later = repeated.join(first, "window").where(place > F.col("first")).select("doc_id", F.explode(
+        F.when(F.col("first.doc_id") == F.col("doc_id"), F.array(again, once)).otherwise(F.array(elsewhere))).alias("at")).select(
+        "doc_id", "at.kind", "at.pos")
+    in_text = Window.partitionBy("doc_id", "kind").orderBy("pos")
     gap = F.coalesce(F.col("pos") - F.lag("pos").over(in_text) > WINDOW, F.lit(True))
     runs = (later.withColumn("run", F.sum(gap.cast("int")).over(in_text))
-            .groupBy("doc_id", "run").agg(F.min("pos").alias("first"), (F.max("pos") + WINDOW - 1).alias("last")))
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+            .groupBy("doc_id", "kind", "run").agg(F.min("pos").alias("first"), (F.max("pos") + WINDOW - 1).alias("last")))
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "first", "last")).alias("runs"))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -71,8 +78,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     joined = docs.select(as_struct(docs), "doc_id").join(found, "doc_id", "left")
     cut = joined.withColumn("text", F.col("row")["text"].cast("string"))
     cut = cut.withColumn("lines", F.when(F.col("runs").isNotNull(), _lines(F.col("text"))))
-    cut = cut.withColumn("kept", F.filter("lines", lambda _, i: ~F.exists(
-        "runs", lambda run: i.between(run["first"], run["last"]))))
+
+    def lies_in(i: Column, kind: str) -> Column:
+        return F.exists("runs", lambda run: (run["kind"] == kind) & i.between(run["first"], run["last"]))
+
+    cut = cut.withColumn("kept", F.filter("lines", lambda _, i: ~(
+        lies_in(i, "elsewhere") | (lies_in(i, "again") & ~lies_in(i, "first")))))
     return from_struct(cut, docs.columns, text=F.coalesce(F.array_join("kept", ""), F.col("text")),
                        n_lines_removed=F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).cast("long"))
 
