@@ -3,11 +3,11 @@
 Markup decides where it can: menus, footers, forms, scripts, adverts, notices and comments are
 known by their elements and class names, and an ``<article>`` or ``<main>`` element holds the
 main text. On pages without one, what is left is compared with the page of the same host whose
-path is nearest: lines that both have, aligned by their longest common subsequence, belong to
-the site and are deleted. If the two pages are copies of each other, nothing is deleted.
+path is nearest, copies of the page left aside. Lines that both have, aligned by their longest common subsequence,
+belong to the site: the article runs from the first line that only this page has to the last one.
 
 Pages are range-partitioned by host and path, so neighbours meet in one task however large a
-host is, and each task holds three pages at a time.
+host is, and each task holds four pages at a time.
 """
 
 from __future__ import annotations
@@ -135,13 +135,22 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return chain
 
 
-def own_lines(lines: list[str], other: list[str]) -> list[str]:
-    """The lines that a page does not share with another page of its site."""
-    shared = common_lines(lines, other)
-    size = sum(map(len, lines))
-    if sum(len(lines[i]) for i in shared) > COPY_SHARE * size:
-        return lines
-    return [line for i, line in enumerate(lines) if i not in shared]
+def are_copies(lines: list[str], shared: set[int]) -> bool:
+    """Whether the ``shared`` lines are most of a page's text."""
+    return sum(len(lines[i]) for i in shared) > COPY_SHARE * sum(map(len, lines))
+
+
+def article_lines(lines: list[str], others: list[list[str]]) -> list[str]:
+    """From the first to the last line that a page does not share with the first of ``others`` that is no copy of it.
+
+    Shared lines in between, such as a quotation, belong to the article. A page with copies only stays whole.
+    """
+    for other in others:
+        shared = common_lines(lines, other)
+        own = [i for i in range(len(lines)) if i not in shared]
+        if own and not are_copies(lines, shared):
+            return lines[own[0]:own[-1] + 1]
+    return lines
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +163,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages arrive ordered by host and path; each is compared with its nearer neighbour."""
+    """Pages arrive ordered by host and path; each is compared with its nearest neighbour that is no copy."""
     def rows() -> Iterator[dict]:
         for batch in split_batches(batches, 200):
             yield from batch.to_pylist()
@@ -162,15 +171,15 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     before: dict = {}
     page: dict = {}
+    different: dict = {}            # the last page before a run of copies
     out: list[tuple] = []
     for after in rows():
         if page:
             lines = page["lines"]
             if not page["marked"]:
-                near = [p for p in (before, after) if p and p["host"] == page["host"]]
-                if near:
-                    nearest = max(near, key=lambda p: len(commonprefix([p["path"], page["path"]])))
-                    lines = own_lines(lines, nearest["lines"])
+                near = [p for p in (before, after, different) if p and p["host"] == page["host"]]
+                near.sort(key=lambda p: len(commonprefix([p["path"], page["path"]])), reverse=True)
+                lines = article_lines(lines, [p["lines"] for p in near])
             text = " ".join(lines)
             out.append((page["page_id"], page["url"], text, len(text)))
         if out and (len(out) == 200 or not after):
@@ -179,6 +188,8 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string()),
                  pa.array(sizes, pa.int64())], ["page_id", "url", "text", "n_chars"])
             out = []
+        if page and after and not (after["marked"] or are_copies(after["lines"], common_lines(after["lines"], page["lines"]))):
+            different = page
         before, page = page, after
 
 
