@@ -86,6 +86,11 @@ def text_counts(docs: DataFrame) -> DataFrame:
     return picked.mapInArrow(_counts, schema)
 
 
+def base_failed() -> Column:
+    """Whether a text is too short or mostly repeats itself, from its counts."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def _fixed(x: Column) -> Column:
     return F.round(x * SCALE).cast("long")
 
@@ -184,9 +189,7 @@ def judge_quality(docs: DataFrame, max_distance2: float = MAX_DISTANCE2) -> Data
     Null and empty texts count zero words and fail the base rules. Null languages
     and sources form groups of their own. Copies of a document get equal verdicts.
     """
-    counts = text_counts(docs).withColumn(
-        "base_failed", (F.col("n_words") < MIN_WORDS)
-        | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+    counts = text_counts(docs).withColumn("base_failed", base_failed())
     rows = cut_lineage(_with_groups(_with_stats(cut_lineage(counts))))
     estimate = cut_lineage(robust_estimates(rows.where(~F.col("base_failed"))))
     judged = rows.join(estimate, "group", "left").withColumn(

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from txnrisk.session import cut_lineage
+
 # (verdict, host and path): a rule fits its host and all subdomains, and paths that start as its own.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 # Second-level names under which domains are registered, as in example.co.uk.
@@ -83,13 +85,13 @@ def host_reputation(pages: DataFrame) -> DataFrame:
     domain, suffix = _domain_of(F.col("host"))
     hosts = pages.groupBy("host").agg(
         F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"), F.count("bad").alias("seen"))
-    hosts = hosts.withColumns({"domain": domain, "suffix": suffix, "all": F.lit(0)})
+    hosts = cut_lineage(hosts.withColumns({"domain": domain, "suffix": suffix, "all": F.lit(0)}))
     totals = [F.sum("bad").alias("bad"), F.sum("seen").alias("seen")]
     domains = hosts.groupBy("domain", "suffix", "all").agg(*totals)
     suffixes = domains.groupBy("suffix", "all").agg(*totals)
     root = suffixes.groupBy("all").agg(((F.sum("bad") + 0.5) / (F.sum("seen") + 1)).alias("all_rate"))
     suffixes = _shrink(suffixes, root, "suffix", "all")
-    domains = _shrink(domains.drop("all"), suffixes, "domain", "suffix")
+    domains = cut_lineage(_shrink(domains.drop("all"), suffixes, "domain", "suffix"))
     hosts = _shrink(hosts.drop("suffix", "all"), domains, "host", "domain")
     rate = F.col("host_rate")
     sigma = F.sqrt(rate * (1 - rate) / (F.col("strength") + F.col("seen") + 1))
