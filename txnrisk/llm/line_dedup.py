@@ -25,6 +25,8 @@ _GOES_ON = r"(?:\S++(?<=[a-ce-mo-su-xzA-CE-MO-SU-XZ1245689])|(?!(?:\S{3})++[ \t]
 LINE_PATTERN = (r"(?:\S++(?<![.!?])[ \t]++(?=\S)){0,4}+"
                 rf"(?:{_GOES_ON}[ \t]++(?=\S)){{0,7}}+\S++\s*+|\s++")
 WINDOW = 3
+# What a run of lines is: seen in an earlier text, seen before in the same text, or that first place in it.
+ELSEWHERE, AGAIN, FIRST = 0, 1, 2
 
 
 def _lines(text: Column) -> Column:
@@ -43,8 +45,7 @@ def _windows(docs: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``runs``: merged first and last lines, counted from 0, of what is seen ``elsewhere`` before,
-    ``again`` in the same text, or there for the ``first`` time."""
+    """``doc_id`` and ``runs``: merged first and last lines, counted from 0, of each ``kind``."""
     windows = cut_lineage(_windows(docs))
     place = F.struct("doc_id", "pos")
     # Most windows occur once. They are counted out first, so only the others carry their places along.
@@ -52,8 +53,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     repeated = cut_lineage(windows.join(often, "window").select("doc_id", "pos", "window"))
     first = repeated.groupBy("window").agg(F.min(place).alias("first"))
     again, once = (F.struct(F.lit(kind).alias("kind"), at.alias("pos")) for kind, at in (
-        ("again", F.col("pos")), ("first", F.col("first.pos"))))
-    elsewhere = F.struct(F.lit("elsewhere").alias("kind"), F.col("pos").alias("pos"))
+        (AGAIN, F.col("pos")), (FIRST, F.col("first.pos"))))
+    elsewhere = F.struct(F.lit(ELSEWHERE).alias("kind"), F.col("pos").alias("pos"))
     later = repeated.join(first, "window").where(place > F.col("first")).select("doc_id", F.explode(
         F.when(F.col("first.doc_id") == F.col("doc_id"), F.array(again, once)).otherwise(F.array(elsewhere))).alias("at")).select(
         "doc_id", "at.kind", "at.pos")
@@ -79,11 +80,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     cut = joined.withColumn("text", F.col("row")["text"].cast("string"))
     cut = cut.withColumn("lines", F.when(F.col("runs").isNotNull(), _lines(F.col("text"))))
 
-    def lies_in(i: Column, kind: str) -> Column:
+    def lies_in(i: Column, kind: int) -> Column:
         return F.exists("runs", lambda run: (run["kind"] == kind) & i.between(run["first"], run["last"]))
 
     cut = cut.withColumn("kept", F.filter("lines", lambda _, i: ~(
-        lies_in(i, "elsewhere") | (lies_in(i, "again") & ~lies_in(i, "first")))))
+        lies_in(i, ELSEWHERE) | (lies_in(i, AGAIN) & ~lies_in(i, FIRST)))))
     return from_struct(cut, docs.columns, text=F.coalesce(F.array_join("kept", ""), F.col("text")),
                        n_lines_removed=F.coalesce(F.size("lines") - F.size("kept"), F.lit(0)).cast("long"))
 
