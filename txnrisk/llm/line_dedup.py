@@ -26,7 +26,7 @@ LINE_PATTERN = (r"(?:\S++(?<![.!?])[ \t]++(?=\S)){0,4}+"
                 rf"(?:{_GOES_ON}[ \t]++(?=\S)){{0,7}}+\S++\s*+|\s++")
 WINDOW = 3
 # What a run of lines is: seen in an earlier text, seen before in the same text, or that first place in it.
-ELSEWHERE, AGAIN, FIRST = 0, 1, 2
+KINDS = ELSEWHERE, AGAIN, FIRST = "elsewhere", "again", "first_place"
 
 
 def _lines(text: Column) -> Column:
@@ -45,16 +45,16 @@ def _windows(docs: DataFrame) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``runs``: merged first and last lines, counted from 0, of each ``kind``."""
+    """``doc_id`` and, for each kind, the merged first and last lines, counted from 0."""
     windows = cut_lineage(_windows(docs))
     place = F.struct("doc_id", "pos")
     # Most windows occur once. They are counted out first, so only the others carry their places along.
     often = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
     repeated = cut_lineage(windows.join(often, "window").select("doc_id", "pos", "window"))
     first = repeated.groupBy("window").agg(F.min(place).alias("first"))
-    again, once = (F.struct(F.lit(kind).alias("kind"), at.alias("pos")) for kind, at in (
+    again, once = (F.struct(F.lit(KINDS.index(kind)).alias("kind"), at.alias("pos")) for kind, at in (
         (AGAIN, F.col("pos")), (FIRST, F.col("first.pos"))))
-    elsewhere = F.struct(F.lit(ELSEWHERE).alias("kind"), F.col("pos").alias("pos"))
+    elsewhere = F.struct(F.lit(KINDS.index(ELSEWHERE)).alias("kind"), F.col("pos").alias("pos"))
     later = repeated.join(first, "window").where(place > F.col("first")).select("doc_id", F.explode(
         F.when(F.col("first.doc_id") == F.col("doc_id"), F.array(again, once)).otherwise(F.array(elsewhere))).alias("at")).select(
         "doc_id", "at.kind", "at.pos")
@@ -62,7 +62,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     gap = F.coalesce(F.col("pos") - F.lag("pos").over(in_text) > WINDOW, F.lit(True))
     runs = (later.withColumn("run", F.sum(gap.cast("int")).over(in_text))
             .groupBy("doc_id", "kind", "run").agg(F.min("pos").alias("first"), (F.max("pos") + WINDOW - 1).alias("last")))
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("kind", "first", "last")).alias("runs"))
+    return runs.groupBy("doc_id").agg(*[
+        F.collect_list(F.when(F.col("kind") == i, F.struct("first", "last"))).alias(kind) for i, kind in enumerate(KINDS)])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -78,10 +79,10 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
                           .select("doc_id", F.col("text").cast("string")))
     joined = docs.select(as_struct(docs), "doc_id").join(found, "doc_id", "left")
     cut = joined.withColumn("text", F.col("row")["text"].cast("string"))
-    cut = cut.withColumn("lines", F.when(F.col("runs").isNotNull(), _lines(F.col("text"))))
+    cut = cut.withColumn("lines", F.when(F.col(ELSEWHERE).isNotNull(), _lines(F.col("text"))))
 
-    def lies_in(i: Column, kind: int) -> Column:
-        return F.exists("runs", lambda run: (run["kind"] == kind) & i.between(run["first"], run["last"]))
+    def lies_in(i: Column, kind: str) -> Column:
+        return F.exists(kind, lambda run: i.between(run["first"], run["last"]))
 
     cut = cut.withColumn("kept", F.filter("lines", lambda _, i: ~(
         lies_in(i, ELSEWHERE) | (lies_in(i, AGAIN) & ~lies_in(i, FIRST)))))
