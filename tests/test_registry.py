@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from txnrisk.operators import models as ml
 from txnrisk.operators.features import load_encoding, read_encoded
 from txnrisk.operators.scorer import load_scorer
-from txnrisk.plans import baselines, models, notebooks, retrain
+from txnrisk.plans import baselines, feature_sets, models, notebooks, retrain
 from txnrisk.sources import registry
 from txnrisk.sources.tables import PAYMENTS_SCHEMA, PENDING_SCHEMA
 
@@ -124,6 +124,21 @@ def test_model_development(spark, shop):
     assert max(r.value for r in rows if r.detail == "cumulative_percent") == pytest.approx(100)
 
 
+def test_feature_sets(spark, shop):
+    found = {r.feature_set: r for r in feature_sets.compare_feature_sets(spark, shop).collect()}
+    assert set(found) == {"aligned", "notebook", "both"}
+    split = models.split_table(spark, shop).where("split = 'test'")
+    assert {(r.rows, r.frauds) for r in found.values()} == {(split.count(), split.where("is_fraud").count())}
+    assert all(r.auc > 0.85 and 0 <= r.precision <= 1 and 0 < r.f1 <= 1 for r in found.values())
+
+
+def test_customer_frequency_counts_training_rows(spark):
+    rows = spark.createDataFrame([(7, "train"), (7, "train"), (7, "test"), (8, "test"), (None, "train")], "customer_id long, split string")
+    found = notebooks.with_customer_frequency(rows).collect()
+    assert sorted(map(str, found)) == sorted(f"Row(customer_id={c}, split='{s}', user_transaction_frequency={n})" for c, s, n in [
+        (7, "train", 2), (7, "train", 2), (7, "test", 2), (8, "test", None), (None, "train", None)])
+
+
 def test_training_set(spark, shop):
     rows = {r.table: r for r in notebooks.prepare_training_set(spark, shop).collect()}
     assert set(rows) == {"train", "test", "oversampled_train"}

@@ -49,10 +49,10 @@ def bounded(rows: DataFrame, most: int = MAX_FIT_ROWS) -> DataFrame:
     return rows.where(uniform("fitted rows", F.col("transaction_id").cast("string")) < most / n)
 
 
-def learner_input(rows: DataFrame) -> DataFrame:
-    """Label and features in one partition for each core, cached: tree learners read them several times a round."""
+def learner_input(rows: DataFrame, fits_at_once: int = 1) -> DataFrame:
+    """Label and features in one partition for each core of a fit, cached: tree learners read them several times a round."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.select("label", "features").repartition(cores).persist()
+    return rows.select("label", "features").repartition(max(cores // fits_at_once, 1)).persist()
 
 
 def with_label(df: DataFrame, label: str = "is_fraud") -> DataFrame:
@@ -114,12 +114,12 @@ def save_first_trees(spark: SparkSession, full: str, rounds: int, path: str) ->
 
 
 def fit_early_stopped(train: DataFrame, valid: DataFrame, prefix: str, params: dict, path: str,
-                      patience: int = 10) -> tuple[GBTClassificationModel, list[float], int]:
+                      patience: int = 10, fits_at_once: int = 1) -> tuple[GBTClassificationModel, list[float], int]:
     """Fit up to maxIter rounds once, and keep the trees up to the best round by validation log-loss.
 
     Returns the model, saved in the new folder ``path``, the loss of each evaluated round and the best round.
     """
-    data = learner_input(train)
+    data = learner_input(train, fits_at_once)
     full = gbt(prefix, **params).fit(data)
     data.unpersist()
     losses = log_loss_by_round(full, valid)

@@ -76,6 +76,13 @@ def own_time_and_place(payments: DataFrame) -> DataFrame:
     return align_rows(rows, extra=tuple(own)).where(F.col("is_fraud").isNotNull())
 
 
+def with_customer_frequency(split: DataFrame) -> DataFrame:
+    """Add ``user_transaction_frequency``: the customer's number of training rows, NULL without one."""
+    frequency = (split.where("split = 'train' and customer_id is not null").groupBy("customer_id")
+                 .agg(F.count(F.lit(1)).alias("user_transaction_frequency")))
+    return split.join(frequency, "customer_id", "left")
+
+
 def prepare_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
     """Time and address features, a stratified 80/20 split, customer frequency and encoding fitted on training rows only,
     and an oversampled training set. Tables go to a new folder; their list is returned.
@@ -86,9 +93,7 @@ def prepare_training_set(spark: SparkSession, source_dir: str) -> DataFrame:
     root = output_path(spark, source_dir, "training_set", uuid.uuid4().hex)
     split = materialize(sampling.stratified_split(own_time_and_place(read_payments(spark, source_dir))), f"{root}/split",
                         partition_by=["split"])
-    frequency = (split.where("split = 'train' and customer_id is not null").groupBy("customer_id")
-                 .agg(F.count(F.lit(1)).alias("user_transaction_frequency")))
-    rows = split.join(frequency, "customer_id", "left")
+    rows = with_customer_frequency(split)
     encoding = fit_encoding(rows.where("split = 'train'"), f"{root}/encoding", TRAINING_NUMERICS, TRAINING_CATEGORIES)
     encoded = encode(rows.select("transaction_id", "is_fraud", "split", *TRAINING_NUMERICS, *TRAINING_CATEGORIES), encoding,
                      f"{root}/encoded")
