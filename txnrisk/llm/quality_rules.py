@@ -193,7 +193,7 @@ def _added_up() -> list[Column]:
 def smallest_determinants(rows: DataFrame) -> DataFrame:
     """For each ``group`` the moments of the three quarters of its rows with the smallest covariance determinant found."""
     found, open_fits = None, cut_lineage(_starts(rows))
-    while not open_fits.isEmpty():
+    while found is None or not open_fits.isEmpty():
         bins = _bins(rows, open_fits.select("group", "start", "centre", "precision"), "group", "start")
         core = bins.where(F.col("before") < F.ceil(F.col("total") * CORE_SHARE)).groupBy("group", "start").agg(*_added_up())
         old = open_fits.select("group", "start", F.col("log_det").alias("old"))
