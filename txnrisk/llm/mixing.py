@@ -3,8 +3,9 @@
 The corpus is thought of as blocks of equally many words. Blocks are allotted to sources
 by highest quotients of their targets (odd divisors), and the blocks of a source
 to its shards in the same way, which gives every shard an integer quota. Within a shard the
-documents stand in a seeded order and the quota is taken from its start; a quota
-larger than the shard goes through it again. The result depends on the rows and the seed
+documents stand in a seeded order and fill the quota one after the other. Documents are taken whole:
+one that is longer than what is left is passed over, and shorter ones behind it fill the
+gap. A quota larger than the shard goes through it again. The result depends on the rows and the seed
 only, never on their layout.
 """
 
@@ -22,6 +23,8 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 BLOCK_WORDS = 64
 SHARD_DOCS = 1000
+#: How often a shard is searched for documents that fit into the rest of its quota.
+FILL_ROUNDS = 4
 
 
 def source_targets(sources: DataFrame, weights: Sequence[float] = WEIGHTS,
@@ -79,8 +82,8 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17
              max_repeats: int = MAX_REPEATS, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``taken`` to ``doc_id`` and ``source``.
 
-    ``taken`` counts the words that the mix takes of a document, repeats included, and never
-    exceeds ``max_repeats`` times its size. Null texts and texts without words have size 0
+    ``taken`` counts the words that the mix takes of a document: its size, up to ``max_repeats``
+    times, or 0. Null texts and texts without words have size 0
     and nothing is taken of them. A null source is a source of its own. Rows equal in
     all columns are separate documents with places next to each other.
     """
@@ -102,38 +105,36 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int = 17
     placed = placed.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(~seed)), F.col("n_shards")))
     shards = placed.groupBy("source_key", "shard", "blocks").agg(F.sum("size").alias("shard_size"))
     shards = apportion(shards, "source_key", "shard", "shard_size", F.col("blocks")).drop("blocks")
-    in_order = Window.partitionBy("source_key", "shard").orderBy("order", "doc_id", "size")
-    start = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    drawn = placed.withColumn("start", start).join(shards, ["source_key", "shard"])
     words = F.least(F.col("quota") * block_words, F.col("shard_size") * max_repeats)
     passes = F.when(F.col("shard_size") > 0, F.floor(words / F.col("shard_size"))).otherwise(0)
-    rest = words - passes * F.col("shard_size") - F.col("start")
-    return drawn.select("doc_id", "source", "size", "source_size", "target", (
-        passes * F.col("size") + F.least(F.greatest(rest, F.lit(0)), F.col("size"))).cast("long").alias("taken"))
+    drawn = placed.join(shards, ["source_key", "shard"]).withColumn("passes", passes).withColumns({
+        "left": words - F.col("passes") * F.col("shard_size"), "more": F.lit(0)})
+    in_order = Window.partitionBy("source_key", "shard").orderBy("order", "doc_id", "size")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    in_all = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    for _ in range(FILL_ROUNDS):
+        fitting = F.when((F.col("more") == 0) & (F.col("size") <= F.col("left")), F.col("size"))
+        drawn = drawn.withColumn("fitting", fitting).withColumn("reached", F.sum("fitting").over(so_far))
+        new = F.col("fitting").isNotNull() & (F.col("reached") <= F.col("left"))
+        drawn = drawn.withColumn("new", new.cast("int")).withColumns({
+            "more": F.col("more") + F.col("new"), "left": F.col("left") - F.sum(F.col("new") * F.col("size")).over(in_all)})
+    return drawn.select("doc_id", "source", "size", "source_size", "target",
+                        ((F.col("passes") + F.col("more")) * F.col("size")).cast("long").alias("taken"))
 
 
 def mix_documents(docs: DataFrame, **settings) -> DataFrame:
     """The mixed corpus: ``docs`` once for each pass that the mix makes over them.
 
-    ``pass`` numbers the passes. A document at the end of a quota is cut behind the last word
-    taken, and an ``n_chars`` column then has the length of the cut text. Documents that the mix
-    does not reach are absent. ``settings`` are those of ``mix_plan``.
+    ``pass`` numbers the passes. Documents that the mix does not take are absent. ``settings`` are those of
+    ``mix_plan``.
     """
     plan = (mix_plan(docs, **settings).where("taken > 0").groupBy(F.col("doc_id").alias("id"), "size")
             .agg(F.max("taken").alias("taken")))
     words = F.regexp_count(F.col("text").cast("string"), F.lit(WORD_PATTERN)).cast("long")
     sized = docs.select(as_struct(docs), "doc_id", words.alias("words"))
     passes = sized.join(plan, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("words") == F.col("size"))).withColumn(
-        "pass", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
-    passes = passes.withColumn("text", F.col("row")["text"].cast("string"))
-    left = F.least(F.col("taken") - (F.col("pass") - 1) * F.col("size"), F.col("size"))
-    pieces = F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0))
-    part = F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")
-    whole = left == F.col("size")
-    new = {"text": F.when(whole, F.col("text")).otherwise(part), "pass": F.col("pass")}
-    if "n_chars" in docs.columns:
-        new["n_chars"] = F.when(whole, F.col("row")["n_chars"]).otherwise(F.length(part)).cast(docs.schema["n_chars"].dataType)
-    return from_struct(passes, docs.columns, **new)
+        "pass", F.explode(F.sequence(F.lit(1), (F.col("taken") / F.col("size")).cast("int"))))
+    return from_struct(passes, docs.columns, **{"pass": F.col("pass")})
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
