@@ -160,12 +160,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5,
     Documents are linked when their sets of ``shingle_words``-word shingles, A-Z in lower case, have a
     Jaccard similarity of at least ``percent`` percent; a shorter text is one shingle. ``component_id`` is the smallest
     id reachable over links, and that document is kept. Texts that are null or without words
-    are linked with nothing. ``doc_id`` is unique and not null.
+    are linked with nothing. Rows without a ``doc_id`` are linked with nothing either, and kept.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sets = cut_lineage(docs.mapInArrow(
         _signatures(shingle_words), "doc_id long, n_shingles long, print string, signature array<int>"))
-    texts = cut_lineage(sets.where("print is not null").groupBy("print").agg(
+    texts = cut_lineage(sets.where("print is not null and doc_id is not null").groupBy("print").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")))
     lists = cut_lineage(prefix_lists(_coordinates(texts)))
 
@@ -189,9 +189,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5,
     groups = connected_components(links.union(more))
 
     members = _group(texts.select("id", "print"), groups).select("print", "component")
-    component = F.coalesce("component", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    kept = F.coalesce(component == F.col("doc_id"), F.lit(True))
     return sets.join(members, "print", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+        "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    Of rows with equal id and text, such as a batch that was delivered twice, one stays; rows without an id count as
+    having the same one. ``settings`` are those of ``near_duplicates``.
+    """
+    copies = near_duplicates(docs, **settings).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
+    left = docs.join(copies.select("doc_id"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    repeated = cut_lineage(docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+        F.col("doc_id").alias("repeated_id")))
+    if repeated.isEmpty():
+        return left
+    same = F.col("doc_id").eqNullSafe(F.col("repeated_id"))
+    return left.join(repeated, same, "left_anti").union(
+        left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
