@@ -7,37 +7,50 @@ lost executor never repeats an earlier stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnrisk.llm.decontaminate import drop_contaminated
 from txnrisk.llm.line_dedup import remove_repeated_lines
 from txnrisk.llm.mixing import mix_documents
-from txnrisk.llm.near_dedup import near_duplicates
+from txnrisk.llm.near_dedup import drop_near_duplicates
 from txnrisk.llm.quality_classifier import held_out, score_quality, train_classifier
 from txnrisk.session import cut_lineage
 
 _WORD = r"[^\x20\x09-\x0D]"
 
 
+def _filtered(docs: DataFrame, added: str, stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``stage`` of ``docs`` without the column that it has ``added``; an input column of that name is set aside meanwhile."""
+    aside = f"{added}_of_docs"
+    return stage(docs.withColumnRenamed(added, aside)).drop(added).withColumnRenamed(aside, added)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the classifier scores 0.5 or more; empty ones score 0 and go."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out(F.col("doc_id")))
     model = train_classifier(docs, labels.selectExpr("doc_id", "quality as label"))
-    return score_quality(docs, model).where("score >= 0.5").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return _filtered(docs, "score", lambda own: score_quality(own, model).where("score >= 0.5"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without passages seen before; those of which nothing is left go."""
-    cut = remove_repeated_lines(docs).where((F.col("n_lines_removed") == 0) | F.col("text").rlike(_WORD))
-    return cut.withColumn("n_chars", F.when(F.col("n_lines_removed") == 0, F.col("n_chars"))
-                          .otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType)).drop("n_lines_removed")
+    def cut(own: DataFrame) -> DataFrame:
+        whole = F.col("n_lines_removed") == 0
+        left = remove_repeated_lines(own).where(whole | F.col("text").rlike(_WORD))
+        if "n_chars" not in own.columns:
+            return left
+        return left.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length("text"))
+                               .cast(own.schema["n_chars"].dataType))
+
+    return _filtered(docs, "n_lines_removed", cut)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
