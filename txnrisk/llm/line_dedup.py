@@ -48,10 +48,11 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """``doc_id`` and, for each kind, the merged first and last lines, counted from 0."""
     windows = cut_lineage(_windows(docs))
     place = F.struct("doc_id", "pos")
-    # Most windows occur once. They are counted out first, so only the others carry their places along.
-    often = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    # Most windows occur once. They are counted out first, so only the others carry their places along. What is known of each
+    # window is written before it is joined to its places: only then can the places of a very frequent one go to several tasks.
+    often = cut_lineage(windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"))
     repeated = cut_lineage(windows.join(often, "window").select("doc_id", "pos", "window"))
-    first = repeated.groupBy("window").agg(F.min(place).alias("first"))
+    first = cut_lineage(repeated.groupBy("window").agg(F.min(place).alias("first")))
     again, once = (F.struct(F.lit(KINDS.index(kind)).alias("kind"), at.alias("pos")) for kind, at in (
         (AGAIN, F.col("pos")), (FIRST, F.col("first.pos"))))
     elsewhere = F.struct(F.lit(KINDS.index(ELSEWHERE)).alias("kind"), F.col("pos").alias("pos"))
