@@ -44,6 +44,20 @@ def test_buckets_do_not_change_features(spark):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_alignment_reads_its_input_twice_at_most(spark):
+    """Once for payments with a customer, once for those without; steps in between are written."""
+    read = spark.sparkContext.accumulator(0)
+
+    def count(row):
+        read.add(1)
+        return row
+
+    given = payments(spark, [(i, f"2024-01-01 10:{i:02d}:00", i % 3 or None, 1.0, False) for i in range(30)])
+    counted = spark.createDataFrame(given.rdd.map(count), PAYMENTS_SCHEMA)
+    assert len(align.align_transactions(counted).collect()) == 30
+    assert read.value <= 60
+
+
 def test_dirty_input(spark):
     rows = [(1, "junk", 5, 1.0, True), (2, None, None, float("nan"), None),
             (3, "2024-01-01 10:00:00", None, 2.0, False), (4, "2024-01-01 10:01:00", None, 2.0, False),
