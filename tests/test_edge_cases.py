@@ -158,6 +158,25 @@ def test_stratified_split_quotas(spark):
     assert counts == {(False, "test"): 190, (True, "test"): 10, (False, "train"): 760, (True, "train"): 40}
 
 
+def test_split_orders_few_rows_and_takes_the_first(spark, monkeypatch):
+    """Test rows are the first of their class in the whole order, though only rows near the border are put in order."""
+    rows = spark.range(30_000).selectExpr("id % 20000 as transaction_id", "id % 10 = 0 as is_fraud")
+    in_order, sizes = sampling._ordered, []
+    first = in_order(rows, "transaction_id", 42, "split", ["is_fraud"]).collect()
+    quotas = {False: 5400, True: 600}
+    expected = {r.transaction_id: n for r in first if (n := min(r._copies, quotas[r.is_fraud] - r._before)) > 0}
+
+    def counted(part, *args):
+        sizes.append(part.count())
+        return in_order(part, *args)
+
+    monkeypatch.setattr(sampling, "_ordered", counted)
+    out = sampling.stratified_split(rows)
+    assert out.count() == 30_000
+    assert {r.transaction_id: r["count"] for r in out.where("split = 'test'").groupBy("transaction_id").count().collect()} == expected
+    assert sum(sizes) < 200
+
+
 def test_split_ignores_partitioning(spark):
     rows = spark.createDataFrame([(i % 300, i % 7 == 0) for i in range(900)],
                                  "transaction_id long, is_fraud boolean")
