@@ -4,7 +4,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txnrisk.operators.features import encode, fit_encoding, load_encoding
+from txnrisk.operators.features import encode, fit_encoding, load_encoding, numbers_and_codes
 
 SCHEMA = "transaction_id long, amount double, age double, payment_method string, device_id string"
 
@@ -22,6 +22,8 @@ def test_slots_and_vectors(spark, tmp_path):
     assert found[2] == Vectors.sparse(7, {0: 0.0, 1: 0.0, 5: 1.0})
     assert found[3] == Vectors.sparse(7, {0: -1.0, 1: 0.0})
     assert encode(new.limit(0), encoding).count() == 0
+    codes = {r.transaction_id: (r.numbers, r.codes) for r in numbers_and_codes(encode(new, encoding), encoding).collect()}
+    assert codes == {1: ([1.0, 1.0], [2, 6]), 2: ([0.0, 0.0], [None, 5]), 3: ([-1.0, 0.0], [None, None])}
 
 
 def test_large_vocabulary_stays_off_the_driver(spark, tmp_path, monkeypatch):
