@@ -5,6 +5,7 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from txnrisk.operators import boosting
 from txnrisk.operators import models as ml
 from txnrisk.operators.boosting import fit_boosted
 
@@ -39,3 +40,36 @@ def test_rare_values_of_two_categories_are_found(spark, tmp_path):
     fit_boosted(ml.gbt("", maxIter=1, maxDepth=2, seed=1), rows, 5501, f"{tmp_path}/m")
     used = GBTClassificationModel.load(f"{tmp_path}/m").featureImportances
     assert list(used.indices) == [18, 3041]
+
+
+def test_equal_splits_go_to_the_lowest_slot(spark, tmp_path):
+    """Three of thousands of values have frauds only, and equally many. The one found must not depend on how rows are stored."""
+    i = F.col("id")
+    value = i % 3000
+    rows = spark.range(30000).select(i.alias("transaction_id"), value.isin(700, 1900, 2600).cast("double").alias("label"),
+                                     F.array(F.lit(0.0)).alias("numbers"), F.array((3000 - value).cast("int")).alias("codes"))
+    for maxed in (1, 2, 3):
+        fit_boosted(ml.gbt("", maxIter=1, maxDepth=maxed, seed=1), rows, 3001, f"{tmp_path}/{maxed}")
+        used = GBTClassificationModel.load(f"{tmp_path}/{maxed}").featureImportances
+        assert list(used.indices) == [400, 1100, 2300][:maxed]
+
+
+def test_blocks_are_small(spark):
+    """Each round reads and stores all blocks, so a bin takes one byte where there are few."""
+    i = F.col("id")
+    rows = spark.range(20000).select((i % 2).cast("double").alias("label"), F.array(*[(i % k).cast("double") for k in range(2, 22)]).alias("numbers"),
+                                     F.array().cast("array<int>").alias("codes"))
+    blocks = boosting._blocks(rows, boosting.fit_bins(rows, 32), True)
+    assert blocks.agg(F.sum(F.length("block"))).first()[0] < 20000 * 40
+
+
+@pytest.mark.parametrize("patience", [None, 3])
+def test_losses_of_all_rounds(spark, tmp_path, patience):
+    """Labels of the validation rows are turned round, so the first round is the best one."""
+    i = F.col("id")
+    rows = spark.range(2000).select((i % 5 < 2).cast("double").alias("label"), F.array((i % 5).cast("double")).alias("numbers"),
+                                    F.array().cast("array<int>").alias("codes")).persist()
+    turned = rows.withColumn("label", 1 - F.col("label"))
+    losses = fit_boosted(ml.gbt("", maxIter=13, maxDepth=2, seed=1), rows, 1, f"{tmp_path}/m", turned, patience)
+    assert losses == sorted(losses) and len(losses) == (13 if patience is None else 10)
+    assert GBTClassificationModel.load(f"{tmp_path}/m").getNumTrees == len(losses)
